@@ -357,3 +357,60 @@ def reconcile_field_productivity_job(spark: SparkSession, data_dir: str) -> Data
     tgt = productivity.field_productivity(t.farm_fields, t.member_accounts, t.crop_types, t.harvests)
     cols = [c for c in productivity.FIELD_PRODUCTIVITY_COLUMNS if c != "field_id"]
     return migration.reconcile_rows(src, tgt, ["field_id"], cols)
+
+
+# ---- change feed -----------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str):
+    from coop_analytics.operators.changes import apply_feed
+
+    t = Tables(spark, data_dir)
+    return apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
+
+
+def assign_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coop_analytics.operators.changes import IDENTITY_COLUMNS, assign_identity, key_floor
+
+    t = Tables(spark, data_dir)
+    feed = t.harvest_changes
+    return assign_identity(feed, key_floor(t.harvests, feed)).select(*IDENTITY_COLUMNS)
+
+
+def harvest_apply_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed: quarantine rejects, append audit rows, write the new snapshot
+    to a new folder (never over its input)."""
+    fed = _feed(spark, data_dir)
+    write_table(fed.quarantine(), new_output_path(spark, "harvest_changes_quarantine"))
+    write_table(fed.audit(), new_output_path(spark, "harvest_audit_log"))
+    return write_table(fed.snapshot(), new_output_path(spark, "harvests_snapshot"), cluster_by=["harvest_id"])
+
+
+def change_feed_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed(spark, data_dir).rejects()
+
+
+def harvest_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed(spark, data_dir).audit()
+
+
+def harvest_audit_with_deletes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feed(spark, data_dir).audit(log_deletes=True)
+
+
+def audit_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from coop_analytics.operators.changes import replay_audit
+
+    t = Tables(spark, data_dir)
+    log = write_table(_feed(spark, data_dir).audit(log_deletes=True), new_output_path(spark, "audit_log_full"))
+    return replay_audit(t.harvests, log)
+
+
+def middle_statement(spark: SparkSession, data_dir: str) -> int:
+    lo, hi = Tables(spark, data_dir).harvest_changes.agg(F.min("statement_id"), F.max("statement_id")).first()
+    return (lo + hi) // 2 if lo is not None else 0
+
+
+def harvest_as_of_job(spark: SparkSession, data_dir: str, statement_id: int | None = None) -> DataFrame:
+    """The table after statement ``statement_id`` (by default the middle of the feed's range)."""
+    s = statement_id if statement_id is not None else middle_statement(spark, data_dir)
+    return _feed(spark, data_dir).snapshot(up_to_statement=s)
