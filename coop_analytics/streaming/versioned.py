@@ -1,0 +1,78 @@
+"""Tables kept current by micro-batches, one folder per batch.
+
+A micro-batch writes its output to ``<root>/v=<batch_id>`` and then records the
+batch in ``<root>/_commits``. A batch replayed after a failure overwrites its
+own folder and commit record, so output is written once per batch however
+often it is retried, and a reader always takes the newest committed version.
+No version is ever written over the version it was computed from.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+COMMIT_SCHEMA = StructType([
+    StructField("batch_id", LongType()),
+    StructField("last_statement_id", LongType()),
+    StructField("assigned_ids", LongType()),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def version_path(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"v={batch_id}")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(self.root, "_commits"))
+        except AnalysisException:
+            return None
+
+    def last_commit(self, before_batch: int | None = None):
+        """The newest commit record (a Row) older than ``before_batch``, or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before_batch is not None:
+            commits = commits.where(F.col("batch_id") < F.lit(before_batch))
+        return commits.orderBy(F.col("batch_id").desc()).limit(1).first()
+
+    def read(self, batch_id: int, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(self.version_path(batch_id)).select(*like.columns)
+
+    def read_latest(self, like: DataFrame) -> DataFrame | None:
+        last = self.last_commit()
+        return None if last is None else self.read(last.batch_id, like)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(batch_id))
+
+    def commit(self, batch_id: int, last_statement_id: int | None = None, assigned_ids: int = 0) -> None:
+        rec = self.spark.createDataFrame([(batch_id, last_statement_id, assigned_ids)], COMMIT_SCHEMA)
+        rec.write.mode("overwrite").parquet(os.path.join(self.root, "_commits", f"b={batch_id}"))
+
+
+class BatchLog:
+    """An append-only table with one folder per batch (overwritten on replay)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id}"))
+
+    def read(self, like: DataFrame) -> DataFrame:
+        try:
+            return self.spark.read.schema(like.schema).parquet(self.root).select(*like.columns)
+        except AnalysisException:
+            return self.spark.createDataFrame([], like.schema)
