@@ -14,14 +14,15 @@ DEFAULT_BROADCAST_ROWS = 100_000
 def distinct_harvests(harvests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each harvest_id once.
 
-    Rows sharing a harvest_id are exact copies, so keeping any one is exact.
-    Only the needed columns are carried into the shuffle; the partial
-    aggregate below it already drops copies that share an input partition.
+    Rows sharing a harvest_id are exact copies, so the distinct rows of any
+    projection that includes harvest_id hold each harvest once. Only the needed
+    columns enter the shuffle, and the hash aggregate behind ``distinct``
+    already drops copies within each input partition before it.
     """
     cols = list(columns) if columns else harvests.columns
     if "harvest_id" not in cols:
         cols = ["harvest_id", *cols]
-    return harvests.select(*cols).dropDuplicates(["harvest_id"])
+    return harvests.select(*cols).distinct()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

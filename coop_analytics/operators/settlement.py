@@ -8,14 +8,14 @@ member, and rolled up from there, so the fact table is shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from coop_analytics.functions.decimals import checked_cast, dlit, exact_product
 from coop_analytics.functions.grades import grade_hundredths, grade_value, rounded_mean
 from coop_analytics.functions.units import yield_bushels
-from coop_analytics.operators.common import distinct_harvests, top_one, year_of
+from coop_analytics.operators.common import distinct_harvests, year_of
 from coop_analytics.operators.prices import crop_year_end_prices, year_end_prices
 
 MULTIPLIER_TYPE = DecimalType(5, 3)
@@ -129,13 +129,30 @@ def quality_multiplier(harvests: DataFrame, fields: DataFrame) -> DataFrame:
 
 
 def _dominant(mcy: DataFrame) -> DataFrame:
-    per_crop = mcy.groupBy("member_id", "crop_type_id").agg(F.sum("total_yield").alias("total_yield"))
-    best = top_one(per_crop, ["member_id"], [F.col("total_yield").desc(), F.col("crop_type_id").asc()])
-    return best.select(
+    return _with_dominant(mcy).where(F.col("crop_type_id") == F.col("dominant_crop")).select(
         "member_id",
-        "crop_type_id",
-        checked_cast(F.col("total_yield"), 22, 2, "dominant total_yield").alias("total_yield"),
-    )
+        F.col("dominant_crop").alias("crop_type_id"),
+        F.col("dominant_total").alias("total_yield"),
+    ).distinct()
+
+
+def _with_dominant(mcy: DataFrame) -> DataFrame:
+    """Tag every (member, year, crop) row with the member's dominant crop over all years.
+
+    The rows are shuffled once by member; the per-crop totals, the member's
+    best crop and any later roll-up by (member, year) all run on that
+    partitioning without another exchange. The rows are aggregates, at most
+    fields x years x crops per member, so a member with many harvests does not
+    make one task large.
+    """
+    by_member = mcy.repartition("member_id")
+    per_crop = Window.partitionBy("member_id", "crop_type_id")
+    best_first = Window.partitionBy("member_id").orderBy(
+        F.col("crop_total").desc(), F.col("crop_type_id").asc())
+    tagged = by_member.withColumn("crop_total", F.sum("total_yield").over(per_crop))
+    return (tagged.withColumn("dominant_crop", F.first("crop_type_id").over(best_first))
+            .withColumn("dominant_total", checked_cast(F.first("crop_total").over(best_first), 22, 2,
+                                                       "dominant total_yield")))
 
 
 def dominant_crop(harvests: DataFrame, fields: DataFrame) -> DataFrame:
@@ -171,17 +188,31 @@ def member_payments(harvests: DataFrame, fields: DataFrame, prices: DataFrame,
     """
     if member_id is not None:
         fields = fields.where(F.col("member_id") == F.lit(member_id))
-    mcy = member_crop_year(harvests, fields)
-    years = _member_year(mcy)
+    tagged = _with_dominant(member_crop_year(harvests, fields))
+    years = (
+        tagged.where(F.col("settlement_year").isNotNull())
+        .groupBy("member_id", "settlement_year")
+        .agg(
+            F.sum("total_yield").alias("total_yield"),
+            F.sum("grade_sum").alias("grade_sum"),
+            F.sum("grade_count").alias("grade_count"),
+            F.first("dominant_crop").alias("crop_type_id"),
+        )
+    )
     if year is not None:
         years = years.where(F.col("settlement_year") == F.lit(year))
-    dom = _dominant(mcy).select("member_id", "crop_type_id")
+    years = years.select(
+        "member_id",
+        "settlement_year",
+        checked_cast(F.col("total_yield"), 12, 2, "member total_yield").alias("total_yield"),
+        rounded_mean(F.col("grade_sum"), F.col("grade_count")).alias("average_grade"),
+        "crop_type_id",
+    )
     yep = year_end_prices(prices).select("settlement_year", "crop_type_id", "price_per_bushel")
     if year is not None:
         yep = yep.where(F.col("settlement_year") == F.lit(year))
     out = (
         years.withColumn("quality_multiplier", multiplier_for(F.col("average_grade")))
-        .join(dom, "member_id", "left")
         .join(yep, ["settlement_year", "crop_type_id"], "left")
         .withColumn(
             "total_payment",
