@@ -28,6 +28,7 @@ from coop_analytics.functions.units import yield_bushels
 from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
 from coop_analytics.operators.scans import DEFAULT_CHUNK_WIDTH, last_before, number_in_order
 from coop_analytics.schema import HARVEST_AUDIT_LOG, HARVESTS
+from coop_analytics.session import shared_dir
 
 OPS = ("INSERT", "UPDATE", "DELETE")
 ROW_COLUMNS = [c for c in HARVESTS.column_names if c != "yield_bushels"]
@@ -140,6 +141,8 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     ``floor`` is the id after which keyless inserts are numbered; by default
     the largest key in the snapshot and the feed.
     """
+    spark = snapshot.sparkSession
+    shared_dir(spark)
     start = distinct_harvests(snapshot).select(*HARVESTS.column_names)
     feed = changes.distinct()
     m = key_floor(start, feed) if floor is None else floor
@@ -168,6 +171,8 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
         "_set",
         F.when((op == "INSERT") & row_ok, F.lit(True)).when(op == "DELETE", F.lit(False)),
     )
+    # The change table is scanned several times below; materialise it once.
+    resolved = resolved.checkpoint(eager=True)
     has_key = resolved.where(F.col("harvest_id").isNotNull())
     no_key = resolved.where(F.col("harvest_id").isNull())
     scanned = last_before(has_key, "harvest_id", "statement_id", "_tb", F.col("_set"), "_prior_set",
@@ -190,7 +195,7 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     )
     both = both.withColumn("applied", F.coalesce(applied, F.lit(False))).withColumn(
         "reason", F.when(~F.col("applied"), reason))
-    both = both.withColumn("new_image", F.when(F.col("applied") & writes_row, image()))
+    both = both.withColumn("new_image", F.when(F.col("applied") & writes_row, image())).checkpoint(eager=True)
 
     keyed_rows = both.where(F.col("harvest_id").isNotNull())
     with_prior = last_before(keyed_rows, "harvest_id", "statement_id", "_tb", F.col("new_image"),
@@ -202,7 +207,7 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
                  F.coalesce(F.col("_prior_image"), F.col("_start_image")))
     full = full.withColumn("old_image", old)
     keep = [*changes.columns, "_tb", "applied", "reason", "old_image", "new_image"]
-    return AppliedFeed(full.select(*keep), start)
+    return AppliedFeed(full.select(*keep).checkpoint(eager=True), start)
 
 
 def replay_audit(start: DataFrame, audit_log: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coop_analytics.session import shared_dir
+
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
 
@@ -48,6 +50,7 @@ def number_in_order(df: DataFrame, order_by: Sequence[Column], start: int, out:
     number is its partition's offset (a running sum over the per-partition
     counts, one row per partition) plus its position in the partition.
     """
+    shared_dir(df.sparkSession)
     sorted_rows = df.orderBy(*order_by).checkpoint(eager=True)
     tagged = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id())
