@@ -106,3 +106,37 @@ def reconcile_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
     out = j.select(*keys, status.alias("status"),
                    F.when(F.col("_in_s") & F.col("_in_t"), diffs).alias("changed_columns"))
     return out.where(F.col("status").isNotNull())
+
+
+def fingerprint(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Row count and an order-independent sum of 64-bit row hashes, in one scan.
+
+    Equal multisets of rows give equal fingerprints however the rows are
+    partitioned or ordered; the sum is kept in decimal(38,0) so it cannot wrap.
+    """
+    h = F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")
+    return df.agg(F.count(F.lit(1)).cast(LongType()).alias("rows"),
+                  F.coalesce(F.sum(h), F.lit(0).cast("decimal(38,0)")).cast("string").alias("fingerprint"))
+
+
+def reconcile_checksums(pairs: dict[str, tuple[DataFrame, DataFrame]], columns: dict[str, Sequence[str]]
+                        ) -> DataFrame:
+    """Per table: source and target row counts and fingerprints, and 'match' or 'mismatch'."""
+    from functools import reduce
+
+    parts = []
+    for name, (src, tgt) in pairs.items():
+        cols = columns[name]
+        s = fingerprint(src, cols).select(F.col("rows").alias("source_rows"),
+                                           F.col("fingerprint").alias("source_fingerprint"))
+        t = fingerprint(tgt, cols).select(F.col("rows").alias("target_rows"),
+                                           F.col("fingerprint").alias("target_fingerprint"))
+        both = s.unionByName(t, allowMissingColumns=True).agg(
+            *[F.max(c).alias(c) for c in ["source_rows", "source_fingerprint", "target_rows",
+                                          "target_fingerprint"]])
+        parts.append(both.select(F.lit(name).alias("table_name"), "source_rows", "target_rows",
+                                 "source_fingerprint", "target_fingerprint"))
+    out = reduce(DataFrame.unionByName, parts)
+    same = (F.col("source_rows") == F.col("target_rows")) & (
+        F.col("source_fingerprint") == F.col("target_fingerprint"))
+    return out.withColumn("status", F.when(same, F.lit("match")).otherwise(F.lit("mismatch")))

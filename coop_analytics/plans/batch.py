@@ -26,7 +26,7 @@ from coop_analytics.operators import (
 )
 from coop_analytics.functions.units import yield_bushels
 from coop_analytics.operators.common import distinct_harvests
-from coop_analytics.schema import DOMAIN_TABLES
+from coop_analytics.schema import DOMAIN_TABLES, HARVESTS
 from coop_analytics.session import new_output_path
 from coop_analytics.sources.sinks import write_table, year_partition
 from coop_analytics.sources.tables import Tables
@@ -414,3 +414,11 @@ def harvest_as_of_job(spark: SparkSession, data_dir: str, statement_id: int | No
     """The table after statement ``statement_id`` (by default the middle of the feed's range)."""
     s = statement_id if statement_id is not None else middle_statement(spark, data_dir)
     return _feed(spark, data_dir).snapshot(up_to_statement=s)
+
+
+def reconcile_checksums_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of the legacy harvest export (stored yields) and the harvest table (each id once)."""
+    t = Tables(spark, data_dir)
+    src = migration.rename_legacy_harvests(t.legacy_harvests, recompute_yield=False)
+    tgt = distinct_harvests(t.harvests)
+    return migration.reconcile_checksums({"harvests": (src, tgt)}, {"harvests": HARVESTS.column_names})

@@ -155,3 +155,14 @@ def test_migrate_harvests_checks_keys(spark, t):
     assert sorted(migrated.collect()) == sorted(t["harvests"].collect())
     with pytest.raises(ValueError):
         migration.assert_unique_keys(legacy.unionByName(legacy.limit(1)), "HarvestId")
+
+
+def test_checksums_ignore_order_and_partitioning_but_see_changes(spark, t):
+    cols = t["harvests"].columns
+    shuffled = t["harvests"].repartition(3).orderBy(F.rand(7))
+    same = migration.reconcile_checksums({"harvests": (t["harvests"], shuffled)}, {"harvests": cols}).first()
+    assert same.status == "match" and same.source_rows == 7
+    changed = t["harvests"].withColumn("grade_code", F.when(F.col("harvest_id") == 3, "91").otherwise(
+        F.col("grade_code")))
+    diff = migration.reconcile_checksums({"harvests": (t["harvests"], changed)}, {"harvests": cols}).first()
+    assert diff.status == "mismatch" and diff.source_rows == diff.target_rows
