@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, LongType
 from coop_analytics.functions.decimals import checked_cast, dlit, exact_product
 from coop_analytics.functions.grades import grade_hundredths, grade_value, rounded_mean
 from coop_analytics.functions.units import yield_bushels
-from coop_analytics.operators.common import distinct_harvests, year_of
+from coop_analytics.operators.common import bounded_broadcast, distinct_harvests, year_of
 from coop_analytics.operators.prices import crop_year_end_prices, year_end_prices
 
 MULTIPLIER_TYPE = DecimalType(5, 3)
@@ -281,7 +281,8 @@ def band_multiplier(scored: DataFrame, bands: DataFrame) -> DataFrame:
     joined on the crop key plus a range condition.
     """
     own_crops = bands.where(F.col("crop_type_id").isNotNull()).select("crop_type_id").distinct()
-    keyed = scored.join(own_crops.withColumn("_own", F.lit(True)), "crop_type_id", "left").withColumn(
+    own = bounded_broadcast(own_crops.withColumn("_own", F.lit(True)))
+    keyed = scored.join(own, "crop_type_id", "left").withColumn(
         "_matrix", F.when(F.col("_own"), F.col("crop_type_id")))
     b = bands.select(
         F.col("crop_type_id").alias("_b_crop"), "min_grade", "max_grade", F.col("multiplier").alias("_b_mult"))
@@ -290,7 +291,7 @@ def band_multiplier(scored: DataFrame, bands: DataFrame) -> DataFrame:
         & (F.col("average_grade") >= F.col("min_grade"))
         & (F.col("average_grade") < F.col("max_grade"))
     )
-    joined = keyed.join(F.broadcast(b), cond, "left")
+    joined = keyed.join(bounded_broadcast(b), cond, "left")
     return joined.withColumn(
         "quality_multiplier",
         F.coalesce(F.col("_b_mult"), dlit("1.000")).cast(MULTIPLIER_TYPE),

@@ -129,12 +129,22 @@ def validate_generated(harvests: DataFrame, unrounded: bool = False) -> DataFram
     )
 
 
+def _unmatched_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Number of child rows whose ``column`` matches no parent key (NULL counts as unmatched).
+
+    Child rows are first counted per key value, so a value held by a third of
+    the table travels as one row into the anti join.
+    """
+    per_value = child.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    missing = per_value.join(keys, column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast(LongType()).alias("issue_count"))
+
+
 def orphan_counts(fields: DataFrame, members: DataFrame, harvests: DataFrame) -> DataFrame:
     """Fields without a member and harvest rows without a field; zero counts kept."""
-    of = fields.join(members.select("member_id").distinct(), "member_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("issue_count"))
-    oh = harvests.join(fields.select("field_id").distinct(), "field_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("issue_count"))
+    of = _unmatched_rows(fields, "member_id", members, "member_id")
+    oh = _unmatched_rows(harvests, "field_id", fields, "field_id")
     return of.select(F.lit("Orphaned fields (no member)").alias("check_name"), "issue_count").unionByName(
         oh.select(F.lit("Orphaned harvests (no field)").alias("check_name"), "issue_count"))
 
@@ -200,8 +210,7 @@ def constraint_report(tables: dict[str, DataFrame], specs=DOMAIN_TABLES) -> Data
     for s in specs:
         for fk in s.foreign_keys:
             child = tables[s.name].where(F.col(fk.column).isNotNull())
-            parent = tables[fk.ref_table].select(F.col(fk.ref_column).alias(fk.column)).distinct()
-            n = child.join(parent, fk.column, "left_anti").agg(F.count(F.lit(1)).alias("issue_count"))
+            n = _unmatched_rows(child, fk.column, tables[fk.ref_table], fk.ref_column)
             fk_parts.append(n.select(F.lit(s.name).alias("table_name"), F.lit("foreign_key").alias("check_name"),
                                      F.lit(fk.name).alias("column_name"),
                                      F.col("issue_count").cast(LongType())))
