@@ -50,9 +50,9 @@ def _is_keyless() -> Column:
 
 def key_floor(snapshot: DataFrame, changes: DataFrame) -> int:
     """The largest harvest_id in the snapshot and among the feed's keys (0 if none)."""
-    a = snapshot.agg(F.max("harvest_id")).first()[0]
-    b = changes.agg(F.max("harvest_id")).first()[0]
-    return max([v for v in (a, b) if v is not None], default=0)
+    both = snapshot.select("harvest_id").unionByName(changes.select("harvest_id"))
+    top = both.agg(F.max("harvest_id")).first()[0]
+    return 0 if top is None else top
 
 
 def assign_identity(changes: DataFrame, floor: int) -> DataFrame:
@@ -155,8 +155,13 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
                                  .withColumn("_crop_ok", F.lit(True)))
     resolved = (resolved.join(field_ids, F.col("field_id") == F.col("_fid"), "left").drop("_fid")
                 .join(crop_ids, F.col("crop_type_id") == F.col("_cid"), "left").drop("_cid"))
-    start_keys = start.select("harvest_id", F.lit(True).alias("_init"),
-                              stored_image().alias("_start_image"))
+    # Prior images are needed only for keys the feed touches: select those rows
+    # of the table first, so only they are deduplicated and joined.
+    touched = resolved.where(F.col("harvest_id").isNotNull()).select("harvest_id").distinct()
+    start_rows = distinct_harvests(snapshot.join(touched, "harvest_id", "left_semi")).select(
+        *HARVESTS.column_names)
+    start_keys = start_rows.select("harvest_id", F.lit(True).alias("_init"),
+                                   stored_image().alias("_start_image"))
     resolved = resolved.join(start_keys, "harvest_id", "left")
 
     op = F.col("op")
