@@ -35,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Reads ``spark.checkpoint.dir`` (or the directory set on the SparkContext).
-    Only when neither is set, as in a local test session, a fresh folder is
-    created and registered.
+    Only a local session without either gets a fresh local folder; on a
+    cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         conf = tempfile.mkdtemp(prefix="coop-checkpoint-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
