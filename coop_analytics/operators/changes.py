@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from coop_analytics.functions.units import yield_bushels
 from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
+from coop_analytics.operators.loads import flag_known
 from coop_analytics.operators.scans import DEFAULT_CHUNK_WIDTH, last_before, number_in_order
 from coop_analytics.schema import HARVEST_AUDIT_LOG, HARVESTS
 from coop_analytics.session import shared_dir
@@ -150,11 +151,9 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     resolved = keyed.unionByName(assign_identity(feed, m))
     resolved = resolved.withColumn("_tb", F.xxhash64(*[F.col(c) for c in changes.columns]))
 
-    field_ids = fields.select(F.col("field_id").alias("_fid")).distinct().withColumn("_field_ok", F.lit(True))
-    crop_ids = bounded_broadcast(crops.select(F.col("crop_type_id").alias("_cid")).distinct()
-                                 .withColumn("_crop_ok", F.lit(True)))
-    resolved = (resolved.join(field_ids, F.col("field_id") == F.col("_fid"), "left").drop("_fid")
-                .join(crop_ids, F.col("crop_type_id") == F.col("_cid"), "left").drop("_cid"))
+    crop_ids = bounded_broadcast(crops.select("crop_type_id").distinct())
+    resolved = flag_known(resolved, "field_id", fields, "field_id", "_field_ok")
+    resolved = flag_known(resolved, "crop_type_id", crop_ids, "crop_type_id", "_crop_ok")
     # Prior images are needed only for keys the feed touches: select those rows
     # of the table first, so only they are deduplicated and joined.
     touched = resolved.where(F.col("harvest_id").isNotNull()).select("harvest_id").distinct()
@@ -169,8 +168,8 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     null_col = F.lit(False)
     for c in REQUIRED:
         null_col = null_col | F.col(c).isNull()
-    field_ok = F.coalesce(F.col("_field_ok"), F.lit(False))
-    crop_ok = F.coalesce(F.col("_crop_ok"), F.lit(False))
+    field_ok = F.col("_field_ok") & F.col("field_id").isNotNull()
+    crop_ok = F.col("_crop_ok") & F.col("crop_type_id").isNotNull()
     row_ok = ~null_col & field_ok & crop_ok
     resolved = resolved.withColumn(
         "_set",

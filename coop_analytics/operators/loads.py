@@ -59,11 +59,26 @@ def length_rules(spec: TableSpec, columns: Sequence[str] | None = None) -> list[
     return [(f"long_{c}", F.char_length(F.col(c)) > F.lit(chosen[c])) for c in names]
 
 
+def unknown_keys(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` that match no parent key.
+
+    Works on distinct values (combined before the shuffle), so the rows of
+    ``df`` are never shuffled against the parent table, however hot a key is.
+    """
+    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return values.join(keys, column, "left_anti")
+
+
 def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: True when ``column`` is NULL or matches a parent key."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn(flag, F.lit(True))
-    return df.join(keys, column, "left").withColumn(
-        flag, F.col(column).isNull() | F.coalesce(F.col(flag), F.lit(False)))
+    """Add boolean ``flag``: True when ``column`` is NULL or matches a parent key.
+
+    Rows are matched against the (normally small) set of unknown values, which
+    adaptive execution broadcasts when it is small.
+    """
+    unknown = unknown_keys(df, column, parent, parent_column).withColumn("_unknown", F.lit(True))
+    return df.join(unknown, column, "left").withColumn(
+        flag, F.col("_unknown").isNull()).drop("_unknown")
 
 
 HARVEST_REQUIRED = ["field_id", "crop_type_id", "harvest_date", "quantity", "unit_type"]

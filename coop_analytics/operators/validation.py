@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from coop_analytics.functions.units import unrounded_yield, yield_bushels
 from coop_analytics.operators.common import distinct_harvests
+from coop_analytics.operators.loads import unknown_keys
 from coop_analytics.schema import DOMAIN_TABLES, HARVESTS, TableSpec
 
 
@@ -85,8 +86,8 @@ def _fk_violations(tables: dict[str, DataFrame], spec: TableSpec) -> list[DataFr
     out = []
     for fk in spec.foreign_keys:
         child = tables[spec.name].where(F.col(fk.column).isNotNull())
-        parent = tables[fk.ref_table].select(F.col(fk.ref_column).alias(fk.column)).distinct()
-        bad = child.join(parent, fk.column, "left_anti")
+        missing = unknown_keys(child, fk.column, tables[fk.ref_table], fk.ref_column)
+        bad = child.join(missing, fk.column, "left_semi")
         out.append(bad.select(
             F.lit(fk.name).alias("constraint_name"),
             F.col(spec.key).cast(LongType()).alias("row_id"),
