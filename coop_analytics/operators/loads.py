@@ -65,9 +65,11 @@ def unknown_keys(df: DataFrame, column: str, parent: DataFrame, parent_column: s
     Works on distinct values (combined before the shuffle), so the rows of
     ``df`` are never shuffled against the parent table, however hot a key is.
     """
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn("_known", F.lit(True))
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return values.join(keys, column, "left_anti")
+    # An outer join plus a NULL test, not an anti join: the optimizer would push
+    # an anti join below the distinct and compare every row instead of every value.
+    return values.join(keys, column, "left").where(F.col("_known").isNull()).select(column)
 
 
 def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:

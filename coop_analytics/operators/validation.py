@@ -137,8 +137,9 @@ def _unmatched_rows(child: DataFrame, column: str, parent: DataFrame, parent_col
     the table travels as one row into the anti join.
     """
     per_value = child.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    missing = per_value.join(keys, column, "left_anti")
+    keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn("_known", F.lit(True))
+    # Outer join plus NULL test keeps the join above the per-value counts.
+    missing = per_value.join(keys, column, "left").where(F.col("_known").isNull())
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast(LongType()).alias("issue_count"))
 
 
