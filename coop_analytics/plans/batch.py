@@ -377,12 +377,14 @@ def assign_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harvest_apply_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed: quarantine rejects, append audit rows, write the new snapshot
-    to a new folder (never over its input)."""
-    fed = _feed(spark, data_dir)
-    write_table(fed.quarantine(), new_output_path(spark, "harvest_changes_quarantine"))
-    write_table(fed.audit(), new_output_path(spark, "harvest_audit_log"))
-    return write_table(fed.snapshot(), new_output_path(spark, "harvests_snapshot"), cluster_by=["harvest_id"])
+    """Apply the feed to a versioned harvest table: quarantine rejects, append the
+    audit rows and write the new snapshot as a new version (never over its
+    input). Applying the same feed again to that table changes nothing."""
+    from coop_analytics.plans.harvest_table import HarvestTable, apply_to_table
+
+    t = Tables(spark, data_dir)
+    table = HarvestTable(spark, new_output_path(spark, "harvest_table"))
+    return apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
 
 
 def change_feed_check_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,77 @@
+"""The harvest table as a sequence of committed versions, changed by feeds.
+
+``apply_to_table`` applies a change feed to the newest committed version (or to
+a starting table when none exists), writes the new version, the audit rows and
+the quarantined change rows, and commits the last applied statement id. A
+statement at or below that id is skipped, so applying the same feed again
+changes nothing and logs nothing. The stream replacing the audit trigger calls
+it once per micro-batch with the micro-batch id as the version.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coop_analytics.operators.changes import _is_keyless, apply_feed
+from coop_analytics.streaming.versioned import BatchLog, VersionedTable
+
+
+@dataclass
+class HarvestTable:
+    """Folders of a versioned harvest table under ``root`` (shared storage)."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def snapshots(self) -> VersionedTable:
+        return VersionedTable(self.spark, os.path.join(self.root, "snapshots"))
+
+    @property
+    def audit_log(self) -> BatchLog:
+        return BatchLog(self.spark, os.path.join(self.root, "audit_log"))
+
+    @property
+    def quarantine(self) -> BatchLog:
+        return BatchLog(self.spark, os.path.join(self.root, "quarantine"))
+
+    def latest(self, like: DataFrame) -> DataFrame | None:
+        return self.snapshots.read_latest(like)
+
+
+def apply_to_table(table: HarvestTable, start: DataFrame, changes: DataFrame, fields: DataFrame,
+                   crops: DataFrame, version: int | None = None, id_floor: int | None = None,
+                   log_deletes: bool = False) -> DataFrame:
+    """Apply ``changes`` to the table's newest version before ``version`` and commit.
+
+    ``version`` defaults to one past the newest commit. ``id_floor`` fixes the
+    id after which keyless inserts are numbered across all versions; without it
+    each version numbers them after the largest key seen so far. Returns the
+    new snapshot as written.
+    """
+    snaps = table.snapshots
+    if version is None:
+        newest = snaps.last_commit()
+        version = 0 if newest is None else newest.batch_id + 1
+    prev = snaps.last_commit(before_batch=version)
+    if prev is None:
+        base, last_stmt, assigned = start, None, 0
+    else:
+        base = snaps.read(prev.batch_id, start)
+        last_stmt, assigned = prev.last_statement_id, prev.assigned_ids or 0
+    feed = changes.distinct()
+    if last_stmt is not None:
+        feed = feed.where(F.col("statement_id") > F.lit(last_stmt))
+    stats = feed.agg(F.max("statement_id"), F.count_if(_is_keyless())).first()
+    floor = None if id_floor is None else id_floor + assigned
+    fed = apply_feed(base, feed, fields, crops, floor=floor)
+    table.audit_log.write(fed.audit(log_deletes=log_deletes), version)
+    table.quarantine.write(fed.quarantine(), version)
+    snaps.write(fed.snapshot(), version)
+    new_last = stats[0] if stats[0] is not None else last_stmt
+    snaps.commit(version, new_last, assigned + (stats[1] or 0))
+    return snaps.read(version, start)

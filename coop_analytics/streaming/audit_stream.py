@@ -21,10 +21,9 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coop_analytics.operators.changes import _is_keyless, apply_feed
+from coop_analytics.plans.harvest_table import HarvestTable, apply_to_table
 from coop_analytics.schema import HARVEST_CHANGES
 from coop_analytics.streaming.versioned import BatchLog, VersionedTable
 
@@ -61,34 +60,16 @@ def start_audit_stream(spark: SparkSession, changes_dir: str, start_snapshot: Da
     ``id_floor`` is the id after which keyless inserts are numbered; without
     it each batch numbers them after the largest key seen so far.
     """
-    snaps = VersionedTable(spark, paths.snapshots)
-    audit_log = BatchLog(spark, paths.audit)
-    quarantine = BatchLog(spark, paths.quarantine)
-
+    table = HarvestTable(spark, paths.root)
     reader = spark.readStream.schema(HARVEST_CHANGES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(changes_dir)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = snaps.last_commit(before_batch=batch_id)
-        if prev is None:
-            base, last_stmt, assigned = start_snapshot, None, 0
-        else:
-            base = snaps.read(prev.batch_id, start_snapshot.select(*start_snapshot.columns))
-            last_stmt, assigned = prev.last_statement_id, prev.assigned_ids or 0
-        feed = batch.distinct()
-        if last_stmt is not None:
-            feed = feed.where(F.col("statement_id") > F.lit(last_stmt))
-        feed = feed.persist()
-        floor = None if id_floor is None else id_floor + assigned
-        fed = apply_feed(base, feed, fields, crops, floor=floor)
-        audit_log.write(fed.audit(log_deletes=log_deletes), batch_id)
-        quarantine.write(fed.quarantine(), batch_id)
-        snaps.write(fed.snapshot(), batch_id)
-        stats = feed.agg(F.max("statement_id"), F.count_if(_is_keyless())).first()
-        new_last = stats[0] if stats[0] is not None else last_stmt
-        snaps.commit(batch_id, new_last, assigned + (stats[1] or 0))
+        feed = batch.persist()
+        apply_to_table(table, start_snapshot, feed, fields, crops, version=batch_id, id_floor=id_floor,
+                       log_deletes=log_deletes)
         feed.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", paths.checkpoint)

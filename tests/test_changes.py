@@ -92,3 +92,17 @@ def test_keyless_ids_are_consecutive(case):
     floor = key_floor(t.harvests, t.harvest_changes)
     ids = sorted(r.harvest_id for r in assign_identity(t.harvest_changes, floor).collect())
     assert ids == list(range(floor + 1, floor + 1 + len(ids)))
+
+
+def test_applying_a_feed_again_changes_nothing(spark, data_root, tmp_path):
+    from coop_analytics.plans.harvest_table import HarvestTable, apply_to_table
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    table = HarvestTable(spark, str(tmp_path / "table"))
+    first = apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
+    second = apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
+    assert sorted(first.collect()) == sorted(second.collect())
+    fed = apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
+    assert sorted(first.collect()) == sorted(fed.snapshot().collect())
+    log = table.audit_log.read(fed.audit()).collect()
+    assert sorted(log) == sorted(fed.audit().collect())
