@@ -85,3 +85,49 @@ def test_field_totals_add_up(spark, sf001):
     h = distinct_harvests(t.harvests).join(fields_with_member.select("field_id"), "field_id", "left_semi")
     expect = h.agg(F.sum(yield_bushels(F.col("quantity"), F.col("unit_type"))), F.count(F.lit(1))).first()
     assert total[0] == expect[0] and total[1] == expect[1]
+
+
+statements = st.lists(
+    st.tuples(
+        st.sampled_from(["INSERT", "UPDATE", "DELETE", "MERGE"]),
+        st.lists(st.tuples(st.one_of(st.none(), st.integers(min_value=1, max_value=12)),
+                           st.sampled_from([1, 2, 3, 77]),                      # field, 77 unknown
+                           st.sampled_from([1, 2, 99]),                         # crop, 99 unknown
+                           st.decimals(min_value=Decimal("0"), max_value=Decimal("900"), places=2,
+                                       allow_nan=False),
+                           st.sampled_from(["bushels", "tonnes", None])),
+                 min_size=1, max_size=4),
+    ),
+    min_size=1, max_size=12,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(stmts=statements)
+def test_generated_feeds_match_row_by_row_replay(spark, stmts):
+    from datetime import datetime
+
+    from coop_analytics.operators.changes import apply_feed
+    from coop_analytics.schema import HARVEST_CHANGES
+    from tests.sequential import replay
+
+    t = golden.tables(spark)
+    rows = []
+    for i, (op, items) in enumerate(stmts):
+        used = set()
+        for key, field, crop, qty, unit in items:
+            if key is not None and key in used:
+                continue
+            used.add(key)
+            rows.append((i + 1, op, "clerk", datetime(2025, 1, 1), key, field, crop, date(2024, 5, 1), qty, unit,
+                         None, "80", golden.T0))
+    rows += rows[:2]
+    feed = spark.createDataFrame(rows, HARVEST_CHANGES.schema)
+    fed = apply_feed(t["harvests"], feed, t["farm_fields"], t["crop_types"], chunk_width=3)
+    start = [r.asDict() for r in t["harvests"].collect()]
+    state, audit, rejects = replay(start, [r.asDict() for r in feed.collect()], {1, 2, 3, 4, 5},
+                                   {1, 2, 3, 4, 5})
+    assert {r.harvest_id: r.asDict() for r in fed.snapshot().collect()} == state
+    assert sorted((tuple(r) for r in fed.rejects().collect()), key=repr) == sorted(rejects, key=repr)
+    got = sorted((r.statement_id, r.harvest_id, r.change_type) for r in fed.audit(log_deletes=True).collect())
+    assert got == sorted((s, k, op) for s, k, op, _, _ in audit)
