@@ -1,4 +1,4 @@
-"""A row-by-row reference for the change feed, for comparison with the Spark job.
+"""A row-by-row replay of the change feed, for comparison with the Spark job.
 
 It applies statements one at a time exactly as the rules state them; it is
 only meant for small test tables.
