@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: ANSI arithmetic so that a decimal overflow fails
-# the job instead of yielding NULL, and adaptive execution so that join
+# Settings the jobs are built for: ANSI arithmetic so that a decimal overflow
+# fails the job instead of yielding NULL, and adaptive execution so that join
 # strategies, skewed partitions and shuffle partition counts follow runtime sizes.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming deduplication keeps one entry per key seen; RocksDB keeps that
+    # state off the JVM heap and on local disk, with checkpoints in shared storage.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
