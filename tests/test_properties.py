@@ -131,3 +131,30 @@ def test_generated_feeds_match_row_by_row_replay(spark, stmts):
     assert sorted((tuple(r) for r in fed.rejects().collect()), key=repr) == sorted(rejects, key=repr)
     got = sorted((r.statement_id, r.harvest_id, r.change_type) for r in fed.audit(log_deletes=True).collect())
     assert got == sorted((s, k, op) for s, k, op, _, _ in audit)
+
+
+acreages = st.lists(st.one_of(st.none(), st.decimals(min_value=Decimal("0"), max_value=Decimal("500"), places=2,
+                                                     allow_nan=False)), min_size=5, max_size=5)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=harvest_rows, acres=acreages)
+def test_productivity_matches_sql_on_generated_harvests(spark, tmp_path_factory, rows, acres):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    t = golden.tables(spark)
+    harvests = _table(spark, rows)
+    by_id = dict(zip([1, 2, 3, 4, 5], acres))
+    fields = t["farm_fields"].withColumn(
+        "acreage", F.element_at(F.create_map(*[x for k, v in by_id.items() for x in (F.lit(k), F.lit(v))]),
+                                F.col("field_id")).cast("decimal(10,2)"))
+    members = t["member_accounts"].where("member_id <> 3")
+    d = str(tmp_path_factory.mktemp("gen"))
+    con = duckdb.connect()
+    for name, df in (("harvests", harvests), ("farm_fields", fields), ("member_accounts", members),
+                     ("crop_types", t["crop_types"])):
+        df.coalesce(1).write.parquet(os.path.join(d, name))
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}/*.parquet')")
+    got = productivity.field_productivity(fields, members, t["crop_types"], harvests)
+    assert_same_rows(rows_of(got), duck_rows(con, query_sql("field_productivity")))
