@@ -24,13 +24,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for large clusters: start shuffles wide and let adaptive execution
+# coalesce them to about the advisory size, split Parquet scans into 256 MiB
+# tasks, and treat a partition five times the median (and over 256 MiB) as
+# skewed. Broadcasts chosen at runtime stay below 64 MiB per side.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "coop-analytics",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """A session with the settings the jobs expect; ``cluster`` adds the large-cluster sizing."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    for k, v in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
