@@ -136,15 +136,18 @@ def to_json_image(img: Column) -> Column:
 
 
 def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops: DataFrame,
-               floor: int | None = None, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> AppliedFeed:
+               floor: int | None = None, chunk_width: int = DEFAULT_CHUNK_WIDTH,
+               snapshot_is_distinct: bool = False) -> AppliedFeed:
     """Resolve a change feed against a starting snapshot (see module docstring).
 
     ``floor`` is the id after which keyless inserts are numbered; by default
-    the largest key in the snapshot and the feed.
+    the largest key in the snapshot and the feed. ``snapshot_is_distinct``
+    skips removing repeated rows from a snapshot that holds each key once
+    already (one this module wrote).
     """
     spark = snapshot.sparkSession
     shared_dir(spark)
-    start = distinct_harvests(snapshot).select(*HARVESTS.column_names)
+    start = (snapshot if snapshot_is_distinct else distinct_harvests(snapshot)).select(*HARVESTS.column_names)
     feed = changes.distinct()
     m = key_floor(start, feed) if floor is None else floor
     keyed = feed.where(~_is_keyless())

@@ -68,7 +68,7 @@ def apply_to_table(table: HarvestTable, start: DataFrame, changes: DataFrame, fi
         feed = feed.where(F.col("statement_id") > F.lit(last_stmt))
     stats = feed.agg(F.max("statement_id"), F.count_if(_is_keyless())).first()
     floor = None if id_floor is None else id_floor + assigned
-    fed = apply_feed(base, feed, fields, crops, floor=floor)
+    fed = apply_feed(base, feed, fields, crops, floor=floor, snapshot_is_distinct=prev is not None)
     table.audit_log.write(fed.audit(log_deletes=log_deletes), version)
     table.quarantine.write(fed.quarantine(), version)
     snaps.write(fed.snapshot(), version)
