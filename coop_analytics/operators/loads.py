@@ -176,8 +176,13 @@ def apply_defaults(df: DataFrame, spec: TableSpec, listed: Sequence[str], now: d
     listed column stays NULL. status defaults to 'Active'; created_date and
     modified_date to ``now`` (the session's local time when not given).
     """
-    ts = now if isinstance(now, Column) else (F.lit(now).cast("timestamp_ntz") if now is not None
-                                              else F.localtimestamp())
+    if isinstance(now, Column):
+        ts = now
+    elif now is not None:
+        # Built from text so no time zone conversion can shift the local time.
+        ts = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    else:
+        ts = F.localtimestamp()
     defaults = {"status": F.lit("Active"), "created_date": ts, "modified_date": ts}
     cols = []
     for c in spec.columns:
