@@ -50,11 +50,6 @@ def trunc_div(n: Column, d: Column, scale: int, precision: int = 38) -> Column:
     return (quotient.cast(DecimalType(38, 0)) * pow10(-scale)).cast(DecimalType(precision, scale))
 
 
-def round_half_away(x: Column, precision: int, scale: int, what: str = "value") -> Column:
-    """Round an exact decimal half away from zero, failing when it does not fit."""
-    return checked_cast(x, precision, scale, what)
-
-
 def unscaled(x: Column, scale: int) -> Column:
     """The integer ``x * 10**scale`` as decimal(38,0); exact for a value of that scale."""
     return (x * pow10(scale)).cast(DecimalType(38, 0))

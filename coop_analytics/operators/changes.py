@@ -220,8 +220,6 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
 def replay_audit(start: DataFrame, audit_log: DataFrame) -> DataFrame:
     """Rebuild the table from the starting snapshot and a full audit log
     (deletes included) alone: each key's last entry decides its row."""
-    img_type = F.schema_of_json  # only for the type name below
-    del img_type
     schema = "array<struct<" + ",".join(
         f"{c.name}:{c.dtype.simpleString()}" for c in HARVESTS.columns) + ">>"
     last = audit_log.groupBy("harvest_id").agg(

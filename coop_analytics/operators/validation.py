@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from coop_analytics.functions.units import unrounded_yield, yield_bushels
 from coop_analytics.operators.common import distinct_harvests
@@ -79,9 +79,6 @@ def check_unique(tables: dict[str, DataFrame], specs=DOMAIN_TABLES) -> DataFrame
     return _union([_duplicates(tables[s.name], s.name, c) for s in specs for c in s.unique])
 
 
-FK_COLUMNS = ["constraint_name", "row_id", "missing_key"]
-
-
 def _fk_violations(tables: dict[str, DataFrame], spec: TableSpec) -> list[DataFrame]:
     out = []
     for fk in spec.foreign_keys:
@@ -181,18 +178,6 @@ def column_profile(df: DataFrame, spec: TableSpec = HARVESTS) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-CONSTRAINT_REPORT_SCHEMA = StructType([
-    StructField("table_name", StringType()),
-    StructField("check_name", StringType()),
-    StructField("column_name", StringType()),
-    StructField("issue_count", LongType()),
-])
-
-
 def constraint_report(tables: dict[str, DataFrame], specs=DOMAIN_TABLES) -> DataFrame:
     """Every check in one report, zero counts included."""
     nn = check_not_null(tables, specs).select(
