@@ -11,6 +11,9 @@ row images. Here a whole feed of statements is applied in one set-based job:
 * the new snapshot, the audit rows (with or without deletes) and the rejects
   all come from the same resolved change table.
 
+Rows of one statement that touch the same key (which a well-formed feed does
+not contain) apply in a fixed order given by a hash of their values.
+
 The state before a change is the last "set" operation of its key (a valid
 INSERT leaves the key present, a DELETE leaves it absent; everything else
 keeps the state), so it is a "last non-NULL before" scan, as is the row image
