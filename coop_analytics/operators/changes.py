@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coop_analytics.functions.units import yield_bushels
-from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
+from coop_analytics.operators.common import distinct_harvests
 from coop_analytics.operators.loads import flag_known
 from coop_analytics.operators.scans import DEFAULT_CHUNK_WIDTH, last_before, number_in_order
 from coop_analytics.schema import HARVEST_AUDIT_LOG, HARVESTS
@@ -157,9 +157,8 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     resolved = keyed.unionByName(assign_identity(feed, m))
     resolved = resolved.withColumn("_tb", F.xxhash64(*[F.col(c) for c in changes.columns]))
 
-    crop_ids = bounded_broadcast(crops.select("crop_type_id").distinct())
     resolved = flag_known(resolved, "field_id", fields, "field_id", "_field_ok")
-    resolved = flag_known(resolved, "crop_type_id", crop_ids, "crop_type_id", "_crop_ok")
+    resolved = flag_known(resolved, "crop_type_id", crops, "crop_type_id", "_crop_ok", dimension=True)
     # Prior images are needed only for keys the feed touches: select those rows
     # of the table first, so only they are deduplicated and joined.
     touched = resolved.where(F.col("harvest_id").isNotNull()).select("harvest_id").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coop_analytics.functions.units import yield_bushels
-from coop_analytics.operators.common import distinct_harvests
+from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
 from coop_analytics.schema import (
     COMMODITY_PRICES,
     CROP_TYPES,
@@ -72,12 +72,20 @@ def unknown_keys(df: DataFrame, column: str, parent: DataFrame, parent_column: s
     return values.join(keys, column, "left").where(F.col("_known").isNull()).select(column)
 
 
-def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
+def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str,
+               dimension: bool = False) -> DataFrame:
     """Add boolean ``flag``: True when ``column`` is NULL or matches a parent key.
 
     Rows are matched against the (normally small) set of unknown values, which
-    adaptive execution broadcasts when it is small.
+    adaptive execution broadcasts when it is small. For a ``dimension`` parent
+    (a bounded table such as crops) the parent keys are broadcast directly,
+    after a size check.
     """
+    if dimension:
+        keys = bounded_broadcast(parent.select(F.col(parent_column).alias(column)).distinct()
+                                 .withColumn("_known", F.lit(True)))
+        return df.join(keys, column, "left").withColumn(
+            flag, F.col(column).isNull() | F.col("_known").isNotNull()).drop("_known")
     unknown = unknown_keys(df, column, parent, parent_column).withColumn("_unknown", F.lit(True))
     return df.join(unknown, column, "left").withColumn(
         flag, F.col("_unknown").isNull()).drop("_unknown")
@@ -100,7 +108,7 @@ def check_harvests(harvests: DataFrame, fields: DataFrame, crops: DataFrame) ->
     """Distinct harvests split into loadable rows and rejects with reasons."""
     h = distinct_harvests(harvests)
     h = flag_known(h, "field_id", fields, "field_id", "_field_ok")
-    h = flag_known(h, "crop_type_id", crops, "crop_type_id", "_crop_ok")
+    h = flag_known(h, "crop_type_id", crops, "crop_type_id", "_crop_ok", dimension=True)
     res = split_by_rules(h, harvest_rules())
     return LoadResult(res.accepted.drop("_field_ok", "_crop_ok").select(*HARVESTS.column_names),
                       res.rejected.drop("_field_ok", "_crop_ok"))
@@ -136,7 +144,7 @@ def member_load(members: DataFrame) -> LoadResult:
 def field_load(fields: DataFrame, members: DataFrame, crops: DataFrame) -> LoadResult:
     """Fields passing not-null, length and reference checks."""
     f = flag_known(fields, "member_id", members, "member_id", "_member_ok")
-    f = flag_known(f, "current_crop_id", crops, "crop_type_id", "_crop_ok")
+    f = flag_known(f, "current_crop_id", crops, "crop_type_id", "_crop_ok", dimension=True)
     rules = [*not_null_rules(["member_id", "field_name", "acreage"]),
              *length_rules(FARM_FIELDS, ["field_name", "soil_type", "irrigation_type"]),
              ("unknown_member", ~F.col("_member_ok")),
@@ -148,7 +156,7 @@ def field_load(fields: DataFrame, members: DataFrame, crops: DataFrame) -> LoadR
 
 def price_load(prices: DataFrame, crops: DataFrame) -> LoadResult:
     """Quotes passing not-null, crop reference and length checks."""
-    p = flag_known(prices, "crop_type_id", crops, "crop_type_id", "_crop_ok")
+    p = flag_known(prices, "crop_type_id", crops, "crop_type_id", "_crop_ok", dimension=True)
     rules = [*not_null_rules(["crop_type_id", "market_date", "price_per_bushel"]),
              ("unknown_crop", ~F.col("_crop_ok")),
              *length_rules(COMMODITY_PRICES, ["market_name"])]
