@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coop_analytics.operators.changes import _is_keyless, apply_feed
-from coop_analytics.streaming.versioned import BatchLog, VersionedTable
+from coop_analytics.streaming.versioned import BatchLog, VersionedTable, new_attempt
 
 
 @dataclass
@@ -42,6 +42,13 @@ class HarvestTable:
     def latest(self, like: DataFrame) -> DataFrame | None:
         return self.snapshots.read_latest(like)
 
+    def audit_rows(self, like: DataFrame) -> DataFrame:
+        """Committed audit rows of every version."""
+        return self.audit_log.read(like, self.snapshots.log)
+
+    def quarantined_rows(self, like: DataFrame) -> DataFrame:
+        return self.quarantine.read(like, self.snapshots.log)
+
 
 def apply_to_table(table: HarvestTable, start: DataFrame, changes: DataFrame, fields: DataFrame,
                    crops: DataFrame, version: int | None = None, id_floor: int | None = None,
@@ -61,7 +68,7 @@ def apply_to_table(table: HarvestTable, start: DataFrame, changes: DataFrame, fi
     if prev is None:
         base, last_stmt, assigned = start, None, 0
     else:
-        base = snaps.read(prev.batch_id, start)
+        base = snaps.read(prev, start)
         last_stmt, assigned = prev.last_statement_id, prev.assigned_ids or 0
     feed = changes.distinct()
     if last_stmt is not None:
@@ -69,9 +76,10 @@ def apply_to_table(table: HarvestTable, start: DataFrame, changes: DataFrame, fi
     stats = feed.agg(F.max("statement_id"), F.count_if(_is_keyless())).first()
     floor = None if id_floor is None else id_floor + assigned
     fed = apply_feed(base, feed, fields, crops, floor=floor, snapshot_is_distinct=prev is not None)
-    table.audit_log.write(fed.audit(log_deletes=log_deletes), version)
-    table.quarantine.write(fed.quarantine(), version)
-    snaps.write(fed.snapshot(), version)
+    attempt = new_attempt()
+    table.audit_log.write(fed.audit(log_deletes=log_deletes), version, attempt)
+    table.quarantine.write(fed.quarantine(), version, attempt)
+    snaps.write(fed.snapshot(), version, attempt)
     new_last = stats[0] if stats[0] is not None else last_stmt
-    snaps.commit(version, new_last, assigned + (stats[1] or 0))
-    return snaps.read(version, start)
+    snaps.commit(version, attempt, new_last, assigned + (stats[1] or 0))
+    return snaps.read(snaps.last_commit(before_batch=version + 1), start)

@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coop_analytics.plans.harvest_table import HarvestTable, apply_to_table
 from coop_analytics.schema import HARVEST_CHANGES
-from coop_analytics.streaming.versioned import BatchLog, VersionedTable
 
 
 @dataclass
@@ -78,8 +77,8 @@ def start_audit_stream(spark: SparkSession, changes_dir: str, start_snapshot: Da
 
 
 def read_audit_log(spark: SparkSession, paths: AuditStreamPaths, like: DataFrame) -> DataFrame:
-    return BatchLog(spark, paths.audit).read(like)
+    return HarvestTable(spark, paths.root).audit_rows(like)
 
 
 def read_latest_snapshot(spark: SparkSession, paths: AuditStreamPaths, like: DataFrame) -> DataFrame | None:
-    return VersionedTable(spark, paths.snapshots).read_latest(like)
+    return HarvestTable(spark, paths.root).latest(like)

@@ -3,8 +3,9 @@ reorder alerts, each kept current as files arrive.
 
 All run as file-source streams with a checkpoint in shared storage and can be
 run continuously or with ``available_now`` (process what has arrived, stop).
-Exactly-once output comes from Spark's checkpoint plus per-batch folders that a
-replayed batch overwrites, or from the file sink's own commit log.
+Exactly-once output comes from Spark's checkpoint plus write-once attempt
+folders that count only once committed (see ``versioned``), or from the file
+sink's own commit log.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from coop_analytics.operators.loads import harvest_load
 from coop_analytics.operators.prices import QUOTE_COLUMNS, latest_prices
 from coop_analytics.operators.productivity import field_report
 from coop_analytics.schema import COMMODITY_PRICES, FERTILIZER_STOCK, HARVESTS
-from coop_analytics.streaming.versioned import BatchLog, VersionedTable
+from coop_analytics.streaming.versioned import BatchLog, CommitLog, VersionedTable, new_attempt
 
 
 def _reader(spark: SparkSession, schema, max_files: int | None):
@@ -47,24 +48,27 @@ def start_harvest_intake(spark: SparkSession, harvest_dir: str, fields: DataFram
 
     Each harvest_id is admitted once (Spark's streaming deduplication keeps the
     seen keys in the checkpointed state store), so a repeat arriving in a later
-    batch adds nothing and is not quarantined. Each batch writes its own folder,
-    overwritten if the batch is replayed.
+    batch adds nothing and is not quarantined. Each batch writes a new attempt
+    folder and commits it; readers see one committed attempt per batch.
     """
     table = BatchLog(spark, os.path.join(root, "harvests"))
     quarantine = BatchLog(spark, os.path.join(root, "quarantine"))
+    log = CommitLog(spark, os.path.join(root, "_commits"))
     stream = _reader(spark, HARVESTS.schema, max_files_per_trigger).parquet(harvest_dir)
     fresh = stream.dropDuplicates(["harvest_id"])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         res = harvest_load(batch, fields, crops)
-        table.write(res.accepted, batch_id)
-        quarantine.write(res.rejected, batch_id)
+        attempt = new_attempt()
+        table.write(res.accepted, batch_id, attempt)
+        quarantine.write(res.rejected, batch_id, attempt)
+        log.commit(batch_id, attempt)
 
     return _start(fresh, os.path.join(root, "_checkpoint"), available_now, fn=load_batch)
 
 
 def read_intake(spark: SparkSession, root: str, like: DataFrame, which: str = "harvests") -> DataFrame:
-    return BatchLog(spark, os.path.join(root, which)).read(like)
+    return BatchLog(spark, os.path.join(root, which)).read(like, CommitLog(spark, os.path.join(root, "_commits")))
 
 
 # ---- field productivity ------------------------------------------------------------
@@ -93,14 +97,15 @@ def start_field_productivity(spark: SparkSession, harvest_dir: str, root: str,
         merged = delta
         if prev is not None:
             merged = (
-                totals.read(prev.batch_id, delta).unionByName(delta)
+                totals.read(prev, delta).unionByName(delta)
                 .groupBy("field_id")
                 .agg(F.sum("total_yield").cast("decimal(38,2)").alias("total_yield"),
                      F.sum("harvest_count").alias("harvest_count"),
                      F.max("last_harvest_date").alias("last_harvest_date"))
             )
-        totals.write(merged, batch_id)
-        totals.commit(batch_id)
+        attempt = new_attempt()
+        totals.write(merged, batch_id, attempt)
+        totals.commit(batch_id, attempt)
 
     return _start(fresh, os.path.join(root, "_checkpoint"), available_now, fn=merge_batch)
 
@@ -132,9 +137,10 @@ def start_latest_prices(spark: SparkSession, price_dir: str, root: str,
         quotes = batch.select(*QUOTE_COLUMNS)
         prev = latest.last_commit(before_batch=batch_id)
         if prev is not None:
-            quotes = latest.read(prev.batch_id, quotes).unionByName(quotes)
-        latest.write(latest_prices(quotes.dropDuplicates(["price_id"])), batch_id)
-        latest.commit(batch_id)
+            quotes = latest.read(prev, quotes).unionByName(quotes)
+        attempt = new_attempt()
+        latest.write(latest_prices(quotes.dropDuplicates(["price_id"])), batch_id, attempt)
+        latest.commit(batch_id, attempt)
 
     return _start(stream, os.path.join(root, "_checkpoint"), available_now, fn=merge_batch)
 

@@ -1,78 +1,118 @@
-"""Tables kept current by micro-batches, one folder per batch.
-
-A micro-batch writes its output to ``<root>/v=<batch_id>`` and then records the
-batch in ``<root>/_commits``. A batch replayed after a failure overwrites its
-own folder and commit record, so output is written once per batch however
-often it is retried, and a reader always takes the newest committed version.
-No version is ever written over the version it was computed from.
+"""Tables kept current by micro-batches, written once and never overwritten.
+
+Every micro-batch writes its output to a fresh attempt folder,
+``<root>/v=<batch>/a=<attempt>`` (or ``batch=<batch>/a=<attempt>`` for
+append-only logs), and then records ``(batch, attempt)`` in a commit log.
+Readers see only committed attempts, one per batch. A batch replayed after a
+failure writes a new attempt and commits it; the earlier, uncommitted or
+superseded attempt is simply never read. Nothing is overwritten or deleted,
+and no version is ever written over the version it was computed from.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 COMMIT_SCHEMA = StructType([
     StructField("batch_id", LongType()),
+    StructField("attempt", StringType()),
     StructField("last_statement_id", LongType()),
     StructField("assigned_ids", LongType()),
 ])
 
 
-class VersionedTable:
+def new_attempt() -> str:
+    """A fresh attempt name; the leading letter keeps folder values textual."""
+    return "t" + uuid.uuid4().hex
+
+
+class CommitLog:
+    """One small record per committed (batch, attempt)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def version_path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"v={batch_id}")
+    def commit(self, batch_id: int, attempt: str, last_statement_id: int | None = None,
+               assigned_ids: int = 0) -> None:
+        rec = self.spark.createDataFrame([(batch_id, attempt, last_statement_id, assigned_ids)], COMMIT_SCHEMA)
+        rec.write.parquet(os.path.join(self.root, f"b={batch_id}", f"a={attempt}"))
 
-    def _commits(self) -> DataFrame | None:
+    def committed(self) -> DataFrame | None:
+        """One commit per batch (the greatest attempt name when a batch committed twice)."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(self.root, "_commits"))
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.root).select(*COMMIT_SCHEMA.names)
         except AnalysisException:
             return None
+        return (log.groupBy("batch_id")
+                .agg(F.max_by(F.struct(*COMMIT_SCHEMA.names[1:]), "attempt").alias("c"))
+                .select("batch_id", "c.*"))
 
-    def last_commit(self, before_batch: int | None = None):
-        """The newest commit record (a Row) older than ``before_batch``, or None."""
-        commits = self._commits()
+    def last(self, before_batch: int | None = None) -> Row | None:
+        """The newest commit older than ``before_batch`` (or overall), or None."""
+        commits = self.committed()
         if commits is None:
             return None
         if before_batch is not None:
             commits = commits.where(F.col("batch_id") < F.lit(before_batch))
         return commits.orderBy(F.col("batch_id").desc()).limit(1).first()
 
-    def read(self, batch_id: int, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.version_path(batch_id)).select(*like.columns)
+
+class VersionedTable:
+    """A table with one complete version per committed batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.log = CommitLog(spark, os.path.join(root, "_commits"))
+
+    def version_path(self, batch_id: int, attempt: str) -> str:
+        return os.path.join(self.root, f"v={batch_id}", f"a={attempt}")
+
+    def last_commit(self, before_batch: int | None = None) -> Row | None:
+        return self.log.last(before_batch)
+
+    def read(self, commit: Row, like: DataFrame) -> DataFrame:
+        path = self.version_path(commit.batch_id, commit.attempt)
+        return self.spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
     def read_latest(self, like: DataFrame) -> DataFrame | None:
         last = self.last_commit()
-        return None if last is None else self.read(last.batch_id, like)
+        return None if last is None else self.read(last, like)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(batch_id))
+    def write(self, df: DataFrame, batch_id: int, attempt: str) -> None:
+        df.write.parquet(self.version_path(batch_id, attempt))
 
-    def commit(self, batch_id: int, last_statement_id: int | None = None, assigned_ids: int = 0) -> None:
-        rec = self.spark.createDataFrame([(batch_id, last_statement_id, assigned_ids)], COMMIT_SCHEMA)
-        rec.write.mode("overwrite").parquet(os.path.join(self.root, "_commits", f"b={batch_id}"))
+    def commit(self, batch_id: int, attempt: str, last_statement_id: int | None = None,
+               assigned_ids: int = 0) -> None:
+        self.log.commit(batch_id, attempt, last_statement_id, assigned_ids)
 
 
 class BatchLog:
-    """An append-only table with one folder per batch (overwritten on replay)."""
+    """An append-only table: each batch adds one attempt folder; only committed
+    attempts (per the given commit log) are part of the table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id}"))
+    def write(self, df: DataFrame, batch_id: int, attempt: str) -> None:
+        df.write.parquet(os.path.join(self.root, f"batch={batch_id}", f"a={attempt}"))
 
-    def read(self, like: DataFrame) -> DataFrame:
+    def read(self, like: DataFrame, log: CommitLog) -> DataFrame:
+        empty = self.spark.createDataFrame([], like.schema)
+        commits = log.committed()
+        if commits is None:
+            return empty
         try:
-            return self.spark.read.schema(like.schema).parquet(self.root).select(*like.columns)
+            rows = self.spark.read.schema(like.schema).parquet(self.root)
         except AnalysisException:
-            return self.spark.createDataFrame([], like.schema)
+            return empty
+        keep = commits.select(F.col("batch_id").cast("int").alias("batch"), F.col("attempt").alias("a"))
+        return rows.join(keep, ["batch", "a"], "left_semi").select(*like.columns)

@@ -104,5 +104,5 @@ def test_applying_a_feed_again_changes_nothing(spark, data_root, tmp_path):
     assert sorted(first.collect()) == sorted(second.collect())
     fed = apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
     assert sorted(first.collect()) == sorted(fed.snapshot().collect())
-    log = table.audit_log.read(fed.audit()).collect()
+    log = table.audit_rows(fed.audit()).collect()
     assert sorted(log) == sorted(fed.audit().collect())
