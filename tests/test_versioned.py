@@ -1,0 +1,34 @@
+"""Write-once batch outputs: only committed attempts are read, one per batch."""
+
+from __future__ import annotations
+
+from coop_analytics.streaming.versioned import BatchLog, VersionedTable, new_attempt
+
+
+def test_uncommitted_attempts_are_invisible_and_replays_count_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    log = BatchLog(spark, str(tmp_path / "log"))
+    like = spark.createDataFrame([(1, "x")], "k bigint, v string")
+
+    first = new_attempt()
+    log.write(spark.createDataFrame([(1, "a")], like.schema), 0, first)
+    table.write(spark.createDataFrame([(1, "a")], like.schema), 0, first)
+    table.commit(0, first, last_statement_id=5)
+
+    # A later batch that fails before committing leaves an attempt nobody reads.
+    stray = new_attempt()
+    log.write(spark.createDataFrame([(2, "stray")], like.schema), 1, stray)
+    table.write(spark.createDataFrame([(2, "stray")], like.schema), 1, stray)
+    assert [tuple(r) for r in log.read(like, table.log).collect()] == [(1, "a")]
+    assert table.last_commit().batch_id == 0
+
+    # The replayed batch writes and commits a new attempt; committing batch 1 twice still reads once.
+    for _ in range(2):
+        again = new_attempt()
+        log.write(spark.createDataFrame([(2, "b")], like.schema), 1, again)
+        table.write(spark.createDataFrame([(1, "a"), (2, "b")], like.schema), 1, again)
+        table.commit(1, again, last_statement_id=9)
+    assert sorted(tuple(r) for r in log.read(like, table.log).collect()) == [(1, "a"), (2, "b")]
+    latest = table.read_latest(like)
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, "a"), (2, "b")]
+    assert table.last_commit(before_batch=1).last_statement_id == 5
