@@ -180,10 +180,18 @@ def column_profile(df: DataFrame, spec: TableSpec = HARVESTS) -> DataFrame:
 
 def constraint_report(tables: dict[str, DataFrame], specs=DOMAIN_TABLES) -> DataFrame:
     """Every check in one report, zero counts included."""
-    nn = check_not_null(tables, specs).select(
-        "table_name", F.lit("not_null").alias("check_name"), "column_name", "issue_count")
-    ln = check_types(tables, specs).select(
-        "table_name", F.lit("length").alias("check_name"), "column_name", "issue_count")
+    # NOT NULL and length counts of a table come from one scan of it.
+    per_table = []
+    for s in specs:
+        checks = [(f"not_null|{c}", F.col(c).isNull()) for c in s.not_null]
+        checks += [(f"length|{c}", F.char_length(F.col(c)) > F.lit(n)) for c, n in s.lengths]
+        counted = _count_per_column(tables[s.name], s.name, checks)
+        per_table.append(counted.select(
+            "table_name",
+            F.split(F.col("column_name"), r"\|")[0].alias("check_name"),
+            F.split(F.col("column_name"), r"\|")[1].alias("column_name"),
+            "issue_count"))
+    scanned = _union(per_table)
     uq_parts = []
     for s in specs:
         df = tables[s.name]
@@ -201,4 +209,4 @@ def constraint_report(tables: dict[str, DataFrame], specs=DOMAIN_TABLES) -> Data
             fk_parts.append(n.select(F.lit(s.name).alias("table_name"), F.lit("foreign_key").alias("check_name"),
                                      F.lit(fk.name).alias("column_name"),
                                      F.col("issue_count").cast(LongType())))
-    return _union([nn, ln, *uq_parts, *fk_parts])
+    return _union([scanned, *uq_parts, *fk_parts])
