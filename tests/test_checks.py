@@ -166,3 +166,17 @@ def test_checksums_ignore_order_and_partitioning_but_see_changes(spark, t):
         F.col("grade_code")))
     diff = migration.reconcile_checksums({"harvests": (t["harvests"], changed)}, {"harvests": cols}).first()
     assert diff.status == "mismatch" and diff.source_rows == diff.target_rows
+
+
+def test_reconciling_a_report_with_itself_finds_nothing(spark, sf001):
+    from coop_analytics.operators import settlement
+    from coop_analytics.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    pay = settlement.member_payments(t.harvests, t.farm_fields, t.commodity_prices)
+    cols = ["total_yield", "average_grade", "quality_multiplier", "crop_type_id", "price_per_bushel",
+            "total_payment"]
+    assert migration.reconcile_rows(pay, pay, ["member_id", "settlement_year"], cols).count() == 0
+    rep = productivity.field_productivity(t.farm_fields, t.member_accounts, t.crop_types, t.harvests)
+    other = [c for c in rep.columns if c != "field_id"]
+    assert migration.reconcile_rows(rep, rep, ["field_id"], other).count() == 0
