@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType, LongType
 
 from coop_analytics.functions.decimals import dlit
 
-GRADE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+GRADE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 GRADE_TYPE = DecimalType(5, 2)
 
 

@@ -107,9 +107,10 @@ class AppliedFeed:
         rewritten = last.where(F.col("_last.op") != F.lit("DELETE")).select("_last.new_image.*")
         return untouched.select(*HARVESTS.column_names).unionByName(rewritten)
 
-    def audit(self, log_deletes: bool = False) -> DataFrame:
+    def audit(self, log_deletes: bool = False, with_order: bool = False) -> DataFrame:
         """Audit rows: applied INSERTs and UPDATEs, and applied DELETEs when
-        ``log_deletes``; the original trigger never logged deletes."""
+        ``log_deletes``; the original trigger never logged deletes. ``with_order``
+        adds entry_order, the order of rows of one statement that share a key."""
         kinds = ["INSERT", "UPDATE", "DELETE"] if log_deletes else ["INSERT", "UPDATE"]
         rows = self.changes.where(F.col("applied") & F.col("op").isin(*kinds))
         return rows.select(
@@ -120,6 +121,7 @@ class AppliedFeed:
             F.col("changed_at").alias("change_date"),
             to_json_image(F.col("old_image")).alias("old_value"),
             to_json_image(F.col("new_image")).alias("new_value"),
+            *([F.col("_tb").alias("entry_order")] if with_order else []),
         )
 
     def rejects(self) -> DataFrame:
@@ -152,7 +154,7 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     shared_dir(spark)
     start = (snapshot if snapshot_is_distinct else distinct_harvests(snapshot)).select(*HARVESTS.column_names)
     feed = changes.distinct()
-    m = key_floor(start, feed) if floor is None else floor
+    m = key_floor(snapshot, feed) if floor is None else floor
     keyed = feed.where(~_is_keyless())
     resolved = keyed.unionByName(assign_identity(feed, m))
     resolved = resolved.withColumn("_tb", F.xxhash64(*[F.col(c) for c in changes.columns]))
@@ -219,13 +221,27 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     return AppliedFeed(full.select(*keep).checkpoint(eager=True), start)
 
 
+def compact_audit(audit_log: DataFrame, up_to_statement: int) -> DataFrame:
+    """The log with only the last entry of each harvest up to a statement, and all later entries.
+
+    ``audit_log`` carries entry_order (see ``AppliedFeed.audit``), which decides
+    between entries of one statement.
+    """
+    old = audit_log.where(F.col("statement_id") <= F.lit(up_to_statement))
+    entry = F.struct(*audit_log.columns)
+    last = old.groupBy("harvest_id").agg(F.max_by(entry, F.struct("statement_id", "entry_order")).alias("_last"))
+    return last.select("_last.*").unionByName(audit_log.where(F.col("statement_id") > F.lit(up_to_statement)))
+
+
 def replay_audit(start: DataFrame, audit_log: DataFrame) -> DataFrame:
     """Rebuild the table from the starting snapshot and a full audit log
-    (deletes included) alone: each key's last entry decides its row."""
+    (deletes included) alone: each key's last entry decides its row. A log with
+    entry_order also settles statements that touch a key more than once."""
     schema = "array<struct<" + ",".join(
         f"{c.name}:{c.dtype.simpleString()}" for c in HARVESTS.columns) + ">>"
+    order = [c for c in ("statement_id", "entry_order") if c in audit_log.columns]
     last = audit_log.groupBy("harvest_id").agg(
-        F.max_by(F.struct("change_type", "new_value"), "statement_id").alias("_last"))
+        F.max_by(F.struct("change_type", "new_value"), F.struct(*order)).alias("_last"))
     base = distinct_harvests(start).select(*HARVESTS.column_names)
     untouched = base.join(last.select("harvest_id"), "harvest_id", "left_anti")
     rewritten = last.where(F.col("_last.change_type") != F.lit("DELETE")).select(

@@ -8,7 +8,7 @@ bad row never fails a load of millions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -28,6 +28,7 @@ from coop_analytics.schema import (
 )
 
 Rule = tuple[str, Column]
+Stage = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -42,9 +43,14 @@ def reasons_column(rules: Sequence[Rule]) -> Column:
     return F.array_sort(F.filter(flagged, lambda x: x.isNotNull()))
 
 
-def split_by_rules(df: DataFrame, rules: Sequence[Rule]) -> LoadResult:
-    """Rows passing all rules, and rejected rows with their reasons, from one pass."""
+def split_by_rules(df: DataFrame, rules: Sequence[Rule], stage: Stage | None = None) -> LoadResult:
+    """Rows passing all rules, and rejected rows with their reasons.
+
+    ``stage`` stores the checked rows, so that a job which writes both parts
+    checks every row once.
+    """
     tagged = df.withColumn("reasons", reasons_column(rules))
+    tagged = stage(tagged) if stage else tagged
     ok = F.size(F.col("reasons")) == 0
     return LoadResult(tagged.where(ok).drop("reasons"), tagged.where(~ok))
 
@@ -77,7 +83,7 @@ def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str
     """Add boolean ``flag``: True when ``column`` is NULL or matches a parent key.
 
     Rows are matched against the (normally small) set of unknown values, which
-    adaptive execution broadcasts when it is small. For a ``dimension`` parent
+    is broadcast after a size check. For a ``dimension`` parent
     (a bounded table such as crops) the parent keys are broadcast directly,
     after a size check.
     """
@@ -87,7 +93,7 @@ def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str
         return df.join(keys, column, "left").withColumn(
             flag, F.col(column).isNull() | F.col("_known").isNotNull()).drop("_known")
     unknown = unknown_keys(df, column, parent, parent_column).withColumn("_unknown", F.lit(True))
-    return df.join(unknown, column, "left").withColumn(
+    return df.join(bounded_broadcast(unknown), column, "left").withColumn(
         flag, F.col("_unknown").isNull()).drop("_unknown")
 
 
@@ -104,12 +110,12 @@ def harvest_rules() -> list[Rule]:
     ]
 
 
-def check_harvests(harvests: DataFrame, fields: DataFrame, crops: DataFrame) -> LoadResult:
+def check_harvests(harvests: DataFrame, fields: DataFrame, crops: DataFrame, stage: Stage | None = None) -> LoadResult:
     """Distinct harvests split into loadable rows and rejects with reasons."""
     h = distinct_harvests(harvests)
     h = flag_known(h, "field_id", fields, "field_id", "_field_ok")
     h = flag_known(h, "crop_type_id", crops, "crop_type_id", "_crop_ok", dimension=True)
-    res = split_by_rules(h, harvest_rules())
+    res = split_by_rules(h, harvest_rules(), stage)
     return LoadResult(res.accepted.drop("_field_ok", "_crop_ok").select(*HARVESTS.column_names),
                       res.rejected.drop("_field_ok", "_crop_ok"))
 
@@ -119,19 +125,19 @@ def harvest_quarantine(harvests: DataFrame, fields: DataFrame, crops: DataFrame)
     return check_harvests(harvests, fields, crops).rejected.select("harvest_id", "reasons")
 
 
-def harvest_load(harvests: DataFrame, fields: DataFrame, crops: DataFrame) -> LoadResult:
+def harvest_load(harvests: DataFrame, fields: DataFrame, crops: DataFrame, stage: Stage | None = None) -> LoadResult:
     """Validated harvests, repeats collapsed, with yield_bushels computed on write."""
-    res = check_harvests(harvests, fields, crops)
+    res = check_harvests(harvests, fields, crops, stage)
     accepted = res.accepted.withColumn("yield_bushels", yield_bushels(F.col("quantity"), F.col("unit_type")))
     return LoadResult(accepted.select(*HARVESTS.column_names), res.rejected)
 
 
-def member_load(members: DataFrame) -> LoadResult:
+def member_load(members: DataFrame, stage: Stage | None = None) -> LoadResult:
     """Members passing not-null and length checks; of rows sharing a member
     number (compared exactly) the smallest member_id is kept."""
     rules = [*not_null_rules(["member_number", "first_name", "last_name", "membership_date"]),
              *length_rules(MEMBER_ACCOUNTS)]
-    first = split_by_rules(members, rules)
+    first = split_by_rules(members, rules, stage)
     keeper = first.accepted.groupBy("member_number").agg(F.min("member_id").alias("_keep_id"))
     ranked = first.accepted.join(keeper, "member_number", "left")
     dup = F.col("member_id") != F.col("_keep_id")
@@ -141,7 +147,7 @@ def member_load(members: DataFrame) -> LoadResult:
     return LoadResult(accepted, first.rejected.unionByName(dups))
 
 
-def field_load(fields: DataFrame, members: DataFrame, crops: DataFrame) -> LoadResult:
+def field_load(fields: DataFrame, members: DataFrame, crops: DataFrame, stage: Stage | None = None) -> LoadResult:
     """Fields passing not-null, length and reference checks."""
     f = flag_known(fields, "member_id", members, "member_id", "_member_ok")
     f = flag_known(f, "current_crop_id", crops, "crop_type_id", "_crop_ok", dimension=True)
@@ -149,26 +155,26 @@ def field_load(fields: DataFrame, members: DataFrame, crops: DataFrame) -> LoadR
              *length_rules(FARM_FIELDS, ["field_name", "soil_type", "irrigation_type"]),
              ("unknown_member", ~F.col("_member_ok")),
              ("unknown_crop", ~F.col("_crop_ok"))]
-    res = split_by_rules(f, rules)
+    res = split_by_rules(f, rules, stage)
     return LoadResult(res.accepted.select(*FARM_FIELDS.column_names),
                       res.rejected.drop("_member_ok", "_crop_ok"))
 
 
-def price_load(prices: DataFrame, crops: DataFrame) -> LoadResult:
+def price_load(prices: DataFrame, crops: DataFrame, stage: Stage | None = None) -> LoadResult:
     """Quotes passing not-null, crop reference and length checks."""
     p = flag_known(prices, "crop_type_id", crops, "crop_type_id", "_crop_ok", dimension=True)
     rules = [*not_null_rules(["crop_type_id", "market_date", "price_per_bushel"]),
              ("unknown_crop", ~F.col("_crop_ok")),
              *length_rules(COMMODITY_PRICES, ["market_name"])]
-    res = split_by_rules(p, rules)
+    res = split_by_rules(p, rules, stage)
     return LoadResult(res.accepted.select(*COMMODITY_PRICES.column_names), res.rejected.drop("_crop_ok"))
 
 
-def stock_load(stock: DataFrame) -> LoadResult:
+def stock_load(stock: DataFrame, stage: Stage | None = None) -> LoadResult:
     """Stock rows passing not-null and length checks; odd values are kept."""
     rules = [*not_null_rules(["product_name", "quantity_on_hand", "unit", "cost_per_unit"]),
              *length_rules(FERTILIZER_STOCK, ["product_name", "manufacturer_name", "unit"])]
-    res = split_by_rules(stock, rules)
+    res = split_by_rules(stock, rules, stage)
     return LoadResult(res.accepted.select(*FERTILIZER_STOCK.column_names), res.rejected)
 
 

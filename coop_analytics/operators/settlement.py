@@ -227,6 +227,29 @@ def year_settlement(harvests: DataFrame, fields: DataFrame, prices: DataFrame, y
     return member_payments(harvests, fields, prices, year=year)
 
 
+def bad_grades(harvests: DataFrame, fields: DataFrame) -> DataFrame:
+    """Members and years with a grade that is neither NULL nor a number, with the least such grade."""
+    bad = harvests.where(F.col("grade_code").isNotNull() & grade_value(F.col("grade_code")).isNull())
+    return bad.join(fields.select("field_id", "member_id"), "field_id").groupBy(
+        "member_id", year_of("harvest_date").alias("settlement_year")).agg(F.min("grade_code").alias("grade_code"))
+
+
+def member_payment_history(harvests: DataFrame, fields: DataFrame, prices: DataFrame, member_id: int) -> DataFrame:
+    """The payments of every year in which one member has a harvest; reads only that member's harvests."""
+    own = fields.where(F.col("member_id") == F.lit(member_id))
+    return member_payments(harvests.join(own.select("field_id"), "field_id", "left_semi"), own, prices, member_id=member_id)
+
+
+def settlement_adjustments(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Members and years whose payment differs between two settlements, with the amount owed to the member."""
+    key = ["member_id", "settlement_year"]
+    both = old.select(*key, F.col("total_payment").alias("old_payment")).join(
+        new.select(*key, F.col("total_payment").alias("new_payment")), key, "full")
+    zero = F.lit(0).cast("decimal(19,4)")
+    owed = F.coalesce("new_payment", zero) - F.coalesce("old_payment", zero)
+    return both.where(~F.col("old_payment").eqNullSafe(F.col("new_payment"))).withColumn("adjustment", owed.cast("decimal(20,4)"))
+
+
 def member_payment_lookup(harvests: DataFrame, fields: DataFrame, prices: DataFrame,
                           member_id: int, year: int) -> DataFrame:
     """Exactly one row for (member, year), as the procedure's single call returns.

@@ -67,7 +67,10 @@ def member_productivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_sample_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return productivity.view_sample(field_productivity_job(spark, data_dir), n)
+    t = Tables(spark, data_dir)
+    first = t.farm_fields.join(t.member_accounts, "member_id", "left_semi").orderBy("field_id").limit(n)
+    own = t.harvests.join(F.broadcast(first.select("field_id")), "field_id", "left_semi")
+    return productivity.view_sample(productivity.field_productivity(first, t.member_accounts, t.crop_types, own), n)
 
 
 # ---- prices and rotation ---------------------------------------------------------
@@ -181,6 +184,21 @@ def member_payment_lookup_job(spark: SparkSession, data_dir: str, member_id: int
     return settlement.member_payment_lookup(t.harvests, t.farm_fields, t.commodity_prices, m, y)
 
 
+def member_payment_history_job(spark: SparkSession, data_dir: str, member_id: int | None = None) -> DataFrame:
+    """Every settlement year of one member; by default the lowest member id owning a field."""
+    t = Tables(spark, data_dir)
+    m = member_id if member_id is not None else t.farm_fields.agg(F.min("member_id")).first()[0]
+    return settlement.member_payment_history(t.harvests, t.farm_fields, t.commodity_prices, m)
+
+
+def settlement_adjustments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What members are owed, or owe, once the change feed is applied to the harvests."""
+    t = Tables(spark, data_dir)
+    after = write_table(_feed(spark, data_dir).snapshot(), new_output_path(spark, "harvests_adjusted"))
+    old, new = (settlement.member_payments(h, t.farm_fields, t.commodity_prices) for h in (t.harvests, after))
+    return settlement.settlement_adjustments(old, new)
+
+
 def settlement_by_crop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return settlement.settlement_by_crop(t.harvests, t.farm_fields, t.commodity_prices, t.grade_bands)
@@ -252,6 +270,11 @@ def constraint_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- loads -----------------------------------------------------------------------
 
+def _staging(spark: SparkSession, name: str):
+    """Writes a load's checked rows once; the accepted and the rejected ones are read from there."""
+    return lambda checked: write_table(checked, new_output_path(spark, f"{name}_checked"))
+
+
 def harvest_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loads.harvest_quarantine(t.harvests, t.farm_fields, t.crop_types)
@@ -260,35 +283,35 @@ def harvest_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load harvests: quarantine rejects, write the table partitioned by harvest year."""
     t = Tables(spark, data_dir)
-    res = loads.harvest_load(t.harvests, t.farm_fields, t.crop_types)
+    res = loads.harvest_load(t.harvests, t.farm_fields, t.crop_types, stage=_staging(spark, "harvests"))
     _write_quarantine(spark, "harvests", res.rejected)
     return write_table(res.accepted, new_output_path(spark, "harvests"),
                        partition_by=[year_partition("harvest_date")], cluster_by=["field_id", "harvest_date"])
 
 
 def member_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    res = loads.member_load(Tables(spark, data_dir).member_accounts)
+    res = loads.member_load(Tables(spark, data_dir).member_accounts, stage=_staging(spark, "member_accounts"))
     _write_quarantine(spark, "member_accounts", res.rejected)
     return write_table(res.accepted, new_output_path(spark, "member_accounts"), cluster_by=["member_id"])
 
 
 def field_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    res = loads.field_load(t.farm_fields, t.member_accounts, t.crop_types)
+    res = loads.field_load(t.farm_fields, t.member_accounts, t.crop_types, stage=_staging(spark, "farm_fields"))
     _write_quarantine(spark, "farm_fields", res.rejected)
     return write_table(res.accepted, new_output_path(spark, "farm_fields"), cluster_by=["field_id"])
 
 
 def price_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    res = loads.price_load(t.commodity_prices, t.crop_types)
+    res = loads.price_load(t.commodity_prices, t.crop_types, stage=_staging(spark, "commodity_prices"))
     _write_quarantine(spark, "commodity_prices", res.rejected)
     return write_table(res.accepted, new_output_path(spark, "commodity_prices"),
                        cluster_by=["crop_type_id", "market_date"])
 
 
 def stock_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    res = loads.stock_load(Tables(spark, data_dir).fertilizer_stock)
+    res = loads.stock_load(Tables(spark, data_dir).fertilizer_stock, stage=_staging(spark, "fertilizer_stock"))
     _write_quarantine(spark, "fertilizer_stock", res.rejected)
     return write_table(res.accepted, new_output_path(spark, "fertilizer_stock"), cluster_by=["stock_id"])
 
@@ -403,10 +426,18 @@ def audit_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from coop_analytics.operators.changes import replay_audit
 
     t = Tables(spark, data_dir)
-    log = write_table(_feed(spark, data_dir).audit(log_deletes=True), new_output_path(spark, "audit_log_full"))
+    log = write_table(_feed(spark, data_dir).audit(log_deletes=True, with_order=True), new_output_path(spark, "audit_log_full"))
     return replay_audit(t.harvests, log)
 
 
+def audit_log_compaction_job(spark: SparkSession, data_dir: str, statement_id: int | None = None) -> DataFrame:
+    """The full audit log pruned up to a statement (by default the middle of the feed's range)."""
+    from coop_analytics.operators.changes import compact_audit
+
+    s = statement_id if statement_id is not None else middle_statement(spark, data_dir)
+    return compact_audit(_feed(spark, data_dir).audit(log_deletes=True, with_order=True), s).drop("entry_order")
+
+
 def middle_statement(spark: SparkSession, data_dir: str) -> int:
     lo, hi = Tables(spark, data_dir).harvest_changes.agg(F.min("statement_id"), F.max("statement_id")).first()
     return (lo + hi) // 2 if lo is not None else 0

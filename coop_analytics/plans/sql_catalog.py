@@ -92,6 +92,8 @@ FROM (SELECT CAST(target_member AS BIGINT) AS member_id, CAST(target_year AS INT
 LEFT JOIN coop_member_payments q ON q.member_id = s.member_id AND q.settlement_year = s.settlement_year
 LEFT JOIN coop_dominant_crops d ON d.member_id = s.member_id
 LEFT JOIN coop_year_end_prices p ON p.crop_type_id = d.crop_type_id AND p.settlement_year = s.settlement_year
+LEFT JOIN coop_bad_grades b ON b.member_id = s.member_id AND b.settlement_year = s.settlement_year
+WHERE b.grade_code IS NULL OR raise_error(concat('grade_code is not numeric: ', b.grade_code)) IS NULL
 """
 
 
@@ -108,6 +110,7 @@ def register(spark: SparkSession, data_dir: str) -> None:
         "coop_member_payments")
     settlement.dominant_crop(t.harvests, t.farm_fields).createOrReplaceTempView("coop_dominant_crops")
     prices.year_end_prices(t.commodity_prices).createOrReplaceTempView("coop_year_end_prices")
+    settlement.bad_grades(t.harvests, t.farm_fields).createOrReplaceTempView("coop_bad_grades")
     spark.sql(ROTATION_FUNCTION_SQL)
     spark.sql(PAYMENT_FUNCTION_SQL)
 

@@ -58,11 +58,16 @@ def start_harvest_intake(spark: SparkSession, harvest_dir: str, fields: DataFram
     fresh = stream.dropDuplicates(["harvest_id"])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        res = harvest_load(batch, fields, crops)
-        attempt = new_attempt()
-        table.write(res.accepted, batch_id, attempt)
-        quarantine.write(res.rejected, batch_id, attempt)
-        log.commit(batch_id, attempt)
+        # Kept for both writes, so that the stream's deduplication runs once.
+        batch = batch.persist()
+        try:
+            res = harvest_load(batch, fields, crops)
+            attempt = new_attempt()
+            table.write(res.accepted, batch_id, attempt)
+            quarantine.write(res.rejected, batch_id, attempt)
+            log.commit(batch_id, attempt)
+        finally:
+            batch.unpersist()
 
     return _start(fresh, os.path.join(root, "_checkpoint"), available_now, fn=load_batch)
 
@@ -156,10 +161,10 @@ def read_latest_prices(spark: SparkSession, root: str) -> DataFrame:
 def start_reorder_alerts(spark: SparkSession, stock_dir: str, root: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append an alert to ``<root>/alerts`` for each stock item at or below its
-    reorder level. Items are deduplicated across batches by the stream's state,
+    reorder level, when it first gets there. Alerts are deduplicated across batches by the stream's state,
     and the file sink's commit log makes each batch's alerts appear once."""
     stream = _reader(spark, FERTILIZER_STOCK.schema, max_files_per_trigger).parquet(stock_dir)
-    alerts = reorder_report(stream.dropDuplicates(["stock_id"]))
+    alerts = reorder_report(stream).dropDuplicates(["stock_id"])
     return _start(alerts, os.path.join(root, "_checkpoint"), available_now,
                   sink_path=os.path.join(root, "alerts"))
 
