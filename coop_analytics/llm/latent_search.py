@@ -34,7 +34,7 @@ def plain(word: bytes) -> str:
 class Vocabulary(dict):
     """Number of each word as written; -1 for words of no benchmark passage."""
 
-    def __init__(self, known: dict[str, int], most: int = 1_000_000):
+    def __init__(self, known: dict[str, int], most: int = 500_000):
         self.known, self.most = known, most
 
     def __missing__(self, word: bytes) -> int:

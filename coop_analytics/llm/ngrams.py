@@ -11,7 +11,7 @@ import xxhash
 class WordHashes(dict):
     """64-bit hash of each word, computed when first asked for."""
 
-    def __init__(self, most: int = 2_000_000):
+    def __init__(self, most: int = 600_000):
         self.most = most
 
     def __missing__(self, word: bytes) -> int:

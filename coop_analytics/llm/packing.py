@@ -37,7 +37,7 @@ class WordIds(dict):
     that differ only in that share one encoding.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 2_000_000):
+    def __init__(self, tokenizer_file: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most

@@ -121,7 +121,7 @@ class WordField:
 class Labeller(dict):
     """Row of each word in a table of scores, filled when a word first comes up."""
 
-    def __init__(self, field: WordField, most: int = 1_000_000):
+    def __init__(self, field: WordField, most: int = 500_000):
         self.field, self.most, self.new = field, most, []
         self.table = np.zeros((0, len(field.languages)), np.float32)
 
