@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -99,7 +100,7 @@ def test_components(spark):
 
 
 def test_packing_round_trip(spark, odd_texts, tmp_path):
-    file = packing.os.path.join(packing.os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(file)
