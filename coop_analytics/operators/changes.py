@@ -32,7 +32,8 @@ from coop_analytics.operators.common import distinct_harvests
 from coop_analytics.operators.loads import flag_known
 from coop_analytics.operators.scans import DEFAULT_CHUNK_WIDTH, last_before, number_in_order
 from coop_analytics.schema import HARVEST_AUDIT_LOG, HARVESTS
-from coop_analytics.session import shared_dir
+from coop_analytics.session import new_output_path
+from coop_analytics.sources.sinks import write_table
 
 OPS = ("INSERT", "UPDATE", "DELETE")
 ROW_COLUMNS = [c for c in HARVESTS.column_names if c != "yield_bushels"]
@@ -98,14 +99,28 @@ class AppliedFeed:
 
     def snapshot(self, up_to_statement: int | None = None) -> DataFrame:
         """The table after every applied change (or those with statement_id <= ``up_to_statement``)."""
+        return with_changed_rows(self.start, self.changed_rows(up_to_statement))
+
+    def changed_rows(self, up_to_statement: int | None = None) -> DataFrame:
+        """(harvest_id, row) of every changed key; row is NULL where the key is deleted in the end."""
         applied = self.changes.where(F.col("applied"))
         if up_to_statement is not None:
             applied = applied.where(F.col("statement_id") <= F.lit(up_to_statement))
         last = applied.groupBy("harvest_id").agg(
             F.max_by(F.struct("op", "new_image"), F.struct("statement_id", "_tb")).alias("_last"))
-        untouched = self.start.join(last.select("harvest_id"), "harvest_id", "left_anti")
-        rewritten = last.where(F.col("_last.op") != F.lit("DELETE")).select("_last.new_image.*")
-        return untouched.select(*HARVESTS.column_names).unionByName(rewritten)
+        return last.select("harvest_id", F.when(F.col("_last.op") != F.lit("DELETE"), F.col("_last.new_image")).alias("row"))
+
+    def column_changes(self) -> DataFrame:
+        """One row per log entry (deletes included) and column whose value it changed, values as text."""
+        rows = self.changes.where(F.col("applied") & F.col("op").isin(*OPS))
+        pairs = [F.struct(F.lit(c).alias("column_name"), _as_text("old_image", c).alias("old_value"),
+                          _as_text("new_image", c).alias("new_value"))
+                 for c in HARVESTS.column_names if c != "harvest_id"]
+        differing = F.filter(F.array(*pairs), lambda p: ~p.old_value.eqNullSafe(p.new_value))
+        return rows.select("statement_id", "harvest_id", F.col("op").alias("change_type"), "changed_by",
+                           F.col("changed_at").alias("change_date"), F.explode(differing).alias("_d")).select(
+            "statement_id", "harvest_id", "_d.column_name", "change_type", "changed_by", "change_date", "_d.old_value",
+            "_d.new_value")
 
     def audit(self, log_deletes: bool = False, with_order: bool = False) -> DataFrame:
         """Audit rows: applied INSERTs and UPDATEs, and applied DELETEs when
@@ -135,6 +150,21 @@ class AppliedFeed:
         return self.changes.where(~F.col("applied")).select(*cols)
 
 
+def with_changed_rows(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """``table`` with the keys of ``changed`` (harvest_id, row) replaced, or removed where row is NULL."""
+    untouched = table.join(changed.select("harvest_id"), "harvest_id", "left_anti")
+    rewritten = changed.where(F.col("row").isNotNull()).select("row.*")
+    return untouched.select(*HARVESTS.column_names).unionByName(rewritten.select(*HARVESTS.column_names))
+
+
+def _as_text(img: str, column: str) -> Column:
+    """A value of a row image as text; timestamps always have six decimals."""
+    text = F.col(f"{img}.{column}").cast("string")
+    if column != "created_date":
+        return text
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def to_json_image(img: Column) -> Column:
     """A one-element JSON array holding the image; NULL for an absent side."""
     return F.when(img.isNotNull(), F.to_json(F.array(img), JSON_OPTIONS))
@@ -151,7 +181,6 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     already (one this module wrote).
     """
     spark = snapshot.sparkSession
-    shared_dir(spark)
     start = (snapshot if snapshot_is_distinct else distinct_harvests(snapshot)).select(*HARVESTS.column_names)
     feed = changes.distinct()
     m = key_floor(snapshot, feed) if floor is None else floor
@@ -182,8 +211,8 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
         "_set",
         F.when((op == "INSERT") & row_ok, F.lit(True)).when(op == "DELETE", F.lit(False)),
     )
-    # The change table is scanned several times below; materialise it once.
-    resolved = resolved.checkpoint(eager=True)
+    # The change table is scanned several times below, each time for other columns: write it once.
+    resolved = write_table(resolved, new_output_path(spark, "resolved_changes"))
     has_key = resolved.where(F.col("harvest_id").isNotNull())
     no_key = resolved.where(F.col("harvest_id").isNull())
     scanned = last_before(has_key, "harvest_id", "statement_id", "_tb", F.col("_set"), "_prior_set",
@@ -206,7 +235,8 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
     )
     both = both.withColumn("applied", F.coalesce(applied, F.lit(False))).withColumn(
         "reason", F.when(~F.col("applied"), reason))
-    both = both.withColumn("new_image", F.when(F.col("applied") & writes_row, image())).checkpoint(eager=True)
+    both = both.withColumn("new_image", F.when(F.col("applied") & writes_row, image()))
+    both = write_table(both, new_output_path(spark, "decided_changes"))
 
     keyed_rows = both.where(F.col("harvest_id").isNotNull())
     with_prior = last_before(keyed_rows, "harvest_id", "statement_id", "_tb", F.col("new_image"),
@@ -218,7 +248,7 @@ def apply_feed(snapshot: DataFrame, changes: DataFrame, fields: DataFrame, crops
                  F.coalesce(F.col("_prior_image"), F.col("_start_image")))
     full = full.withColumn("old_image", old)
     keep = [*changes.columns, "_tb", "applied", "reason", "old_image", "new_image"]
-    return AppliedFeed(full.select(*keep).checkpoint(eager=True), start)
+    return AppliedFeed(write_table(full.select(*keep), new_output_path(spark, "applied_changes")), start)
 
 
 def compact_audit(audit_log: DataFrame, up_to_statement: int) -> DataFrame:

@@ -359,7 +359,8 @@ HARVEST_COMPARE = ["field_id", "crop_type_id", "harvest_date", "quantity", "unit
 def reconcile_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     src = migration.rename_legacy_harvests(t.legacy_harvests, recompute_yield=False)
-    tgt = distinct_harvests(t.harvests)
+    # Dealt by key first, one shuffle serves both the removal of copies and the join.
+    tgt = distinct_harvests(t.harvests.repartition("harvest_id"))
     return migration.reconcile_rows(src, tgt, ["harvest_id"], HARVEST_COMPARE)
 
 
@@ -407,7 +408,7 @@ def harvest_apply_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     table = HarvestTable(spark, new_output_path(spark, "harvest_table"))
-    return apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
+    return apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types, full_every=1)
 
 
 def change_feed_check_job(spark: SparkSession, data_dir: str) -> DataFrame:

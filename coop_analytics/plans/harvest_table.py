@@ -1,11 +1,13 @@
-"""The harvest table as a sequence of committed versions, changed by feeds.
-
-``apply_to_table`` applies a change feed to the newest committed version (or to
-a starting table when none exists), writes the new version, the audit rows and
-the quarantined change rows, and commits the last applied statement id. A
-statement at or below that id is skipped, so applying the same feed again
-changes nothing and logs nothing. The stream replacing the audit trigger calls
-it once per micro-batch with the micro-batch id as the version.
+"""The harvest table as a starting table and the rows that batches of changes left.
+
+``apply_to_table`` applies a change feed to the table as the last committed
+batch left it. It writes the changed rows, the audit rows and the quarantined
+change rows, and commits the last applied statement id. What a batch writes
+follows the size of the batch; every ``full_every`` batches the merged table is
+written out, so that readers never merge more than that many batches. A
+statement at or below the committed id is skipped, so applying the same feed
+again changes nothing and logs nothing. The stream replacing the audit trigger
+calls it once per micro-batch with the micro-batch id as the version.
 """
 
 from __future__ import annotations
@@ -15,20 +17,36 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from coop_analytics.operators.changes import _is_keyless, apply_feed
-from coop_analytics.streaming.versioned import BatchLog, VersionedTable, new_attempt
+from coop_analytics.operators.changes import _is_keyless, apply_feed, with_changed_rows
+from coop_analytics.operators.common import distinct_harvests
+from coop_analytics.schema import HARVESTS
+from coop_analytics.streaming.versioned import BatchLog, CommitLog, VersionedTable, new_attempt
+
+CHANGED_ROWS = StructType([StructField("harvest_id", LongType()), StructField("row", HARVESTS.schema),
+                           StructField("version", LongType())])
 
 
 @dataclass
 class HarvestTable:
-    """Folders of a versioned harvest table under ``root`` (shared storage)."""
+    """Folders of a harvest table under ``root`` (shared storage)."""
 
     spark: SparkSession
     root: str
 
+    @property
+    def commits(self) -> CommitLog:
+        return CommitLog(self.spark, os.path.join(self.root, "_commits"))
+
+    @property
+    def changed(self) -> BatchLog:
+        """Every batch's changed keys, each with the row that the batch left."""
+        return BatchLog(self.spark, os.path.join(self.root, "changed_rows"))
+
     @property
     def snapshots(self) -> VersionedTable:
+        """The whole table, written every few batches."""
         return VersionedTable(self.spark, os.path.join(self.root, "snapshots"))
 
     @property
@@ -39,47 +57,59 @@ class HarvestTable:
     def quarantine(self) -> BatchLog:
         return BatchLog(self.spark, os.path.join(self.root, "quarantine"))
 
-    def latest(self, like: DataFrame) -> DataFrame | None:
-        return self.snapshots.read_latest(like)
+    def rows(self, start: DataFrame, before: int | None = None, distinct: bool = True) -> DataFrame:
+        """The table that began as ``start``, after all committed batches or those below ``before``.
+
+        ``distinct=False`` leaves exact copies among rows that no batch changed.
+        """
+        full = self.snapshots.last_commit(before_batch=before)
+        if full is None:
+            base = distinct_harvests(start) if distinct else start
+        else:
+            base = self.snapshots.read(full, start)
+        like = self.spark.createDataFrame([], CHANGED_ROWS)
+        since = self.changed.read(like, self.commits, after=None if full is None else full.batch_id, before=before)
+        # A NULL row (a deleted key) has to win over older rows, so it travels inside a struct.
+        last = since.groupBy("harvest_id").agg(F.max_by(F.struct("row"), "version").alias("_last"))
+        return with_changed_rows(base, last.select("harvest_id", "_last.row"))
 
     def audit_rows(self, like: DataFrame) -> DataFrame:
         """Committed audit rows of every version."""
-        return self.audit_log.read(like, self.snapshots.log)
+        return self.audit_log.read(like, self.commits)
 
     def quarantined_rows(self, like: DataFrame) -> DataFrame:
-        return self.quarantine.read(like, self.snapshots.log)
+        return self.quarantine.read(like, self.commits)
 
 
 def apply_to_table(table: HarvestTable, start: DataFrame, changes: DataFrame, fields: DataFrame,
                    crops: DataFrame, version: int | None = None, id_floor: int | None = None,
-                   log_deletes: bool = False) -> DataFrame:
-    """Apply ``changes`` to the table's newest version before ``version`` and commit.
+                   log_deletes: bool = False, full_every: int = 16) -> DataFrame:
+    """Apply ``changes`` to the table as it was before ``version`` and commit.
 
     ``version`` defaults to one past the newest commit. ``id_floor`` fixes the
     id after which keyless inserts are numbered across all versions; without it
     each version numbers them after the largest key seen so far. Returns the
-    new snapshot as written.
+    new table.
     """
-    snaps = table.snapshots
     if version is None:
-        newest = snaps.last_commit()
+        newest = table.commits.last()
         version = 0 if newest is None else newest.batch_id + 1
-    prev = snaps.last_commit(before_batch=version)
-    if prev is None:
-        base, last_stmt, assigned = start, None, 0
-    else:
-        base = snaps.read(prev, start)
-        last_stmt, assigned = prev.last_statement_id, prev.assigned_ids or 0
+    prev = table.commits.last(before_batch=version)
+    last_stmt, assigned = (None, 0) if prev is None else (prev.last_statement_id, prev.assigned_ids or 0)
     feed = changes.distinct()
     if last_stmt is not None:
         feed = feed.where(F.col("statement_id") > F.lit(last_stmt))
     stats = feed.agg(F.max("statement_id"), F.count_if(_is_keyless())).first()
     floor = None if id_floor is None else id_floor + assigned
-    fed = apply_feed(base, feed, fields, crops, floor=floor, snapshot_is_distinct=prev is not None)
+    fed = apply_feed(table.rows(start, before=version, distinct=False), feed, fields, crops, floor=floor)
     attempt = new_attempt()
     table.audit_log.write(fed.audit(log_deletes=log_deletes), version, attempt)
     table.quarantine.write(fed.quarantine(), version, attempt)
-    snaps.write(fed.snapshot(), version, attempt)
+    table.changed.write(fed.changed_rows().withColumn("version", F.lit(version).cast("long")), version, attempt)
     new_last = stats[0] if stats[0] is not None else last_stmt
-    snaps.commit(version, attempt, new_last, assigned + (stats[1] or 0))
-    return snaps.read(snaps.last_commit(before_batch=version + 1), start)
+    table.commits.commit(version, attempt, new_last, assigned + (stats[1] or 0))
+    full = table.snapshots.last_commit(before_batch=version)
+    if version - (-1 if full is None else full.batch_id) >= full_every:
+        table.snapshots.write(table.rows(start, before=version + 1), version, attempt)
+        table.snapshots.commit(version, attempt)
+    return table.rows(start, before=version + 1)

@@ -1,18 +1,18 @@
 """Streaming replacement of the harvest audit trigger.
 
 The change feed is read as a stream of files. Each micro-batch applies its
-statements to the previous snapshot (or the starting table), appends the audit
-rows, quarantines rejected change rows and writes a new snapshot version. The
-state lives in the written snapshot and a small commit record (the last
-applied statement and how many keyless ids were handed out), not in a state
-store, so no watermark is needed.
+statements to the table as the previous batch left it, appends the audit rows,
+quarantines rejected change rows and writes the changed rows. The state lives
+in the written tables and a small commit record (the last applied statement and
+how many keyless ids were handed out), not in a state store, so no watermark is
+needed.
 
 Statements must arrive complete and in statement_id order. A change row
 delivered again in a later batch has a statement_id at or below the last
 applied one and is dropped; repeats within a batch are collapsed.
 
-Each batch rewrites the snapshot, a full pass over the table per batch; size
-triggers accordingly.
+Each batch writes rows in proportion to its own size; only every sixteenth also
+writes out the merged table.
 """
 
 from __future__ import annotations
@@ -80,5 +80,6 @@ def read_audit_log(spark: SparkSession, paths: AuditStreamPaths, like: DataFrame
     return HarvestTable(spark, paths.root).audit_rows(like)
 
 
-def read_latest_snapshot(spark: SparkSession, paths: AuditStreamPaths, like: DataFrame) -> DataFrame | None:
-    return HarvestTable(spark, paths.root).latest(like)
+def read_latest_snapshot(spark: SparkSession, paths: AuditStreamPaths, start: DataFrame) -> DataFrame:
+    """The harvest table that began as ``start``, after all committed batches."""
+    return HarvestTable(spark, paths.root).rows(start)

@@ -105,7 +105,8 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int, attempt: str) -> None:
         df.write.parquet(os.path.join(self.root, f"batch={batch_id}", f"a={attempt}"))
 
-    def read(self, like: DataFrame, log: CommitLog) -> DataFrame:
+    def read(self, like: DataFrame, log: CommitLog, after: int | None = None, before: int | None = None) -> DataFrame:
+        """Committed rows, of the batches between ``after`` and ``before`` (both excluded) if given."""
         empty = self.spark.createDataFrame([], like.schema)
         commits = log.committed()
         if commits is None:
@@ -114,5 +115,9 @@ class BatchLog:
             rows = self.spark.read.schema(like.schema).parquet(self.root)
         except AnalysisException:
             return empty
+        if after is not None:
+            rows = rows.where(F.col("batch") > F.lit(after))
+        if before is not None:
+            rows = rows.where(F.col("batch") < F.lit(before))
         keep = commits.select(F.col("batch_id").cast("int").alias("batch"), F.col("attempt").alias("a"))
         return rows.join(keep, ["batch", "a"], "left_semi").select(*like.columns)
