@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coop_analytics.functions.units import yield_bushels
 from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
+from coop_analytics.operators.scans import number_in_order
 from coop_analytics.schema import (
     COMMODITY_PRICES,
     CROP_TYPES,
@@ -24,6 +25,7 @@ from coop_analytics.schema import (
     FERTILIZER_STOCK,
     HARVESTS,
     MEMBER_ACCOUNTS,
+    MEMBER_SEED,
     TableSpec,
 )
 
@@ -209,12 +211,42 @@ def apply_defaults(df: DataFrame, spec: TableSpec, listed: Sequence[str], now: d
     return df.select(*cols)
 
 
-def crop_seed_load(crops: DataFrame, now: datetime | Column | None = None) -> LoadResult:
-    """Seed crops from an insert listing crop_type_id to water_requirement."""
+def crop_load(crops: DataFrame, stage: Stage | None = None) -> LoadResult:
+    """Crops passing not-null and length checks."""
     rules = [*not_null_rules(["name", "growing_season", "days_to_maturity"]),
              *length_rules(CROP_TYPES, ["name", "growing_season", "water_requirement"])]
-    res = split_by_rules(crops.select(*CROP_INSERT_COLUMNS), rules)
-    return LoadResult(apply_defaults(res.accepted, CROP_TYPES, CROP_INSERT_COLUMNS, now), res.rejected)
+    return split_by_rules(crops, rules, stage)
+
+
+def crop_seed_load(crops: DataFrame, now: datetime | Column | None = None, floor: int = 0) -> LoadResult:
+    """Seed crops from an insert listing crop_type_id to water_requirement.
+
+    Rows without a crop_type_id column are numbered after ``floor``, in the
+    order of their values.
+    """
+    listed = [c for c in CROP_INSERT_COLUMNS if c in crops.columns]
+    res = crop_load(crops.select(*listed))
+    accepted = res.accepted
+    if "crop_type_id" not in listed:
+        accepted = number_in_order(accepted, [F.col(c).asc_nulls_first() for c in listed], floor + 1, "crop_type_id")
+    return LoadResult(apply_defaults(accepted, CROP_TYPES, CROP_INSERT_COLUMNS, now), res.rejected)
+
+
+def member_seed_load(seed: DataFrame, members: DataFrame, now: datetime | Column | None = None) -> LoadResult:
+    """New members without keys, numbered after the largest member_id in order of member_number.
+
+    Exact copies count once. A member_number that ``members`` already holds is
+    rejected, like rows that break a not-null or length rule.
+    """
+    taken = members.select("member_number").distinct().withColumn("_taken", F.lit(True))
+    rules = [*not_null_rules(["member_number", "first_name", "last_name", "membership_date"]),
+             *length_rules(MEMBER_ACCOUNTS, [c for c, _ in MEMBER_SEED.lengths]),
+             ("taken_member_number", F.col("_taken"))]
+    res = split_by_rules(seed.distinct().join(taken, "member_number", "left"), rules)
+    floor = members.agg(F.max("member_id")).first()[0] or 0
+    numbered = number_in_order(res.accepted.drop("_taken"), [F.col("member_number").asc()], floor + 1, "member_id")
+    return LoadResult(apply_defaults(numbered, MEMBER_ACCOUNTS, ["member_id", *MEMBER_SEED.column_names], now),
+                      res.rejected.drop("_taken"))
 
 
 MEMBER_INSERT_COLUMNS = [c for c in MEMBER_ACCOUNTS.column_names

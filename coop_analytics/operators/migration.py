@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType
 
 from coop_analytics.functions.units import yield_bushels
 from coop_analytics.functions.wkt import boundary_status
-from coop_analytics.schema import HARVESTS
+from coop_analytics.schema import HARVESTS, TableSpec, legacy_name
 
 # Legacy PascalCase column of each target harvest column.
 LEGACY_HARVEST_NAMES = {
@@ -27,6 +27,11 @@ LEGACY_HARVEST_NAMES = {
 }
 
 
+def rename_legacy(legacy: DataFrame, spec: TableSpec) -> DataFrame:
+    """The legacy export of a table in target names, types and column order, values as stored."""
+    return legacy.select(*[F.col(legacy_name(c.name)).cast(c.dtype).alias(c.name) for c in spec.columns])
+
+
 def rename_legacy_harvests(legacy: DataFrame, recompute_yield: bool = True) -> DataFrame:
     """Legacy export in target names, types and column order.
 
@@ -66,6 +71,13 @@ def migrate_boundaries(fields: DataFrame) -> DataFrame:
     return fields.select("field_id", "gps_boundary", boundary_status(F.col("gps_boundary")).alias("boundary_status"))
 
 
+def hold_polygons(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``fields`` with NULL for boundaries that are no polygon, and those boundaries by field_id."""
+    status = boundary_status(F.col("gps_boundary"))
+    aside = fields.where(status == F.lit("not_polygon")).select("field_id", "gps_boundary")
+    return fields.withColumn("gps_boundary", F.when(status == F.lit("polygon"), F.col("gps_boundary"))), aside
+
+
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast(LongType()).alias("n")).select(F.lit(name).alias("table_name"), "n")
 

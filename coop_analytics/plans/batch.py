@@ -322,6 +322,18 @@ def crop_seed_load_job(spark: SparkSession, data_dir: str, load_time: datetime =
     return write_table(res.accepted, new_output_path(spark, "crop_types"))
 
 
+def member_seed_load_job(spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME,
+                         member_table: str | None = None) -> DataFrame:
+    """Number and write new members; ``member_table`` names a folder of members that they are appended to as well."""
+    t = Tables(spark, data_dir)
+    res = loads.member_seed_load(t.member_seed, t.member_accounts, load_time)
+    _write_quarantine(spark, "member_seed", res.rejected)
+    inserted = write_table(res.accepted, new_output_path(spark, "inserted_members"))
+    if member_table:
+        inserted.write.mode("append").parquet(member_table)
+    return inserted
+
+
 def apply_defaults_job(spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     return loads.member_defaults(Tables(spark, data_dir).member_accounts, load_time)
 
@@ -423,6 +435,11 @@ def harvest_audit_with_deletes_job(spark: SparkSession, data_dir: str) -> DataFr
     return _feed(spark, data_dir).audit(log_deletes=True)
 
 
+def audit_column_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who changed which value of which harvest, when, from what to what."""
+    return _feed(spark, data_dir).column_changes()
+
+
 def audit_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from coop_analytics.operators.changes import replay_audit
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coop_analytics.functions.units import STANDARD_FACTORS
 from coop_analytics.operators import prices, rotation, settlement
-from coop_analytics.sources.tables import Tables
+from coop_analytics.schema import ALL_TABLES
+from coop_analytics.session import new_output_path
+from coop_analytics.sources.tables import Tables, table_path
 
 # Target table name of each stored table.
 TARGET_NAMES = {
@@ -28,26 +30,32 @@ TARGET_NAMES = {
 }
 
 
-def yield_function_sql() -> str:
+# Schema and name of each table in the target database.
+QUALIFIED_NAMES = {
+    "crop_types": "crop_management.crop_types",
+    "member_accounts": "members.member_accounts",
+    "farm_fields": "crop_management.fields",
+    "harvests": "crop_management.harvests",
+}
+
+
+def yield_function_sql(head: str = "CREATE OR REPLACE TEMPORARY FUNCTION calculate_yield_bushels") -> str:
     cases = " ".join(f"WHEN '{unit}' THEN CAST({factor} AS DECIMAL(9,7))" for unit, factor in STANDARD_FACTORS)
     return (
-        "CREATE OR REPLACE TEMPORARY FUNCTION calculate_yield_bushels(quantity DECIMAL(12,2), unit_type STRING) "
+        f"{head}(quantity DECIMAL(12,2), unit_type STRING) "
         "RETURNS DECIMAL(12,2) "
         f"RETURN CAST(quantity * CASE lower(rtrim(unit_type)) {cases} ELSE CAST(1 AS DECIMAL(9,7)) END "
         "AS DECIMAL(12,2))"
     )
 
 
-FIELD_PRODUCTIVITY_VIEW_SQL = """
-CREATE OR REPLACE TEMPORARY VIEW vw_field_productivity AS
+FIELD_PRODUCTIVITY_SQL = """
 WITH distinct_harvests AS (
-    SELECT harvest_id, first(field_id) AS field_id, first(harvest_date) AS harvest_date,
-           first(quantity) AS quantity, first(unit_type) AS unit_type
-    FROM harvests GROUP BY harvest_id
+    SELECT DISTINCT harvest_id, field_id, harvest_date, quantity, unit_type FROM {harvests}
 ),
 per_field AS (
     SELECT field_id,
-           CAST(sum(calculate_yield_bushels(quantity, unit_type)) AS DECIMAL(22,2)) AS total_yield,
+           CAST(sum({calculate_yield_bushels}(quantity, unit_type)) AS DECIMAL(22,2)) AS total_yield,
            count(*) AS harvest_count,
            max(harvest_date) AS last_harvest_date
     FROM distinct_harvests GROUP BY field_id
@@ -63,12 +71,31 @@ SELECT f.field_id,
                  / nullif(f.acreage, 0) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6)) AS yield_per_acre,
        CAST(coalesce(p.harvest_count, 0) AS BIGINT) AS harvest_count,
        p.last_harvest_date
-FROM fields f
-JOIN member_accounts m ON m.member_id = f.member_id
-LEFT JOIN crop_types c ON c.crop_type_id = f.current_crop_id
+FROM {farm_fields} f
+JOIN {member_accounts} m ON m.member_id = f.member_id
+LEFT JOIN {crop_types} c ON c.crop_type_id = f.current_crop_id
 LEFT JOIN per_field p ON p.field_id = f.field_id
 """
 
+# Six checks of a finished migration: sizes of the tables, and rows whose parent is unknown.
+VALIDATION_SQL = """
+WITH sizes AS (
+    SELECT 'crop_types' AS check_name, count(*) AS result FROM crop_management.crop_types
+    UNION ALL SELECT 'member_accounts', count(*) FROM members.member_accounts
+    UNION ALL SELECT 'fields', count(*) FROM crop_management.fields
+    UNION ALL SELECT 'harvests', count(*) FROM crop_management.harvests
+), orphans AS (
+    SELECT 'Orphaned fields (no member)' AS check_name, count(*) AS result
+    FROM crop_management.fields AS child
+    LEFT ANTI JOIN members.member_accounts AS parent ON child.member_id = parent.member_id
+    UNION ALL
+    SELECT 'Orphaned harvests (no field)', count(*)
+    FROM crop_management.harvests AS child
+    LEFT ANTI JOIN crop_management.fields AS parent ON child.field_id = parent.field_id
+)
+SELECT check_name, result FROM sizes UNION ALL SELECT check_name, result FROM orphans
+"""
+
 ROTATION_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION optimal_rotation_for(target_field BIGINT)
 RETURNS TABLE (field_id BIGINT, crop_type_id BIGINT, name STRING, rotation_score INT,
@@ -103,7 +130,8 @@ def register(spark: SparkSession, data_dir: str) -> None:
     for stored, target in TARGET_NAMES.items():
         t[stored].createOrReplaceTempView(target)
     spark.sql(yield_function_sql())
-    spark.sql(FIELD_PRODUCTIVITY_VIEW_SQL)
+    spark.sql("CREATE OR REPLACE TEMPORARY VIEW vw_field_productivity AS " + FIELD_PRODUCTIVITY_SQL.format(
+        calculate_yield_bushels="calculate_yield_bushels", **TARGET_NAMES))
     rotation.optimal_rotation(t.farm_fields, t.crop_types, t.commodity_prices).createOrReplaceTempView(
         "coop_optimal_rotation")
     settlement.member_payments(t.harvests, t.farm_fields, t.commodity_prices).createOrReplaceTempView(
@@ -115,6 +143,29 @@ def register(spark: SparkSession, data_dir: str) -> None:
     spark.sql(PAYMENT_FUNCTION_SQL)
 
 
+def register_schemas(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables, the yield function and the productivity view known under their schema-qualified names.
+
+    They go to the session's catalog, so a lasting metastore keeps them. Views
+    read the Parquet tables in place, under their declared types.
+    """
+    for schema in ("crop_management", "members"):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{new_output_path(spark, schema)}'")
+    for stored, target in QUALIFIED_NAMES.items():
+        columns = ", ".join(f"CAST({c.name} AS {c.dtype.simpleString()}) AS {c.name}" for c in ALL_TABLES[stored].columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT {columns} FROM parquet.`{table_path(data_dir, stored)}`")
+    function = "crop_management.calculate_yield_bushels"
+    spark.sql(yield_function_sql(f"CREATE OR REPLACE FUNCTION {function}"))
+    spark.sql("CREATE OR REPLACE VIEW crop_management.vw_field_productivity AS " + FIELD_PRODUCTIVITY_SQL.format(
+        calculate_yield_bushels=function, **QUALIFIED_NAMES))
+
+
+def sql_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and orphans of the migrated tables, asked in SQL under their schema-qualified names."""
+    register_schemas(spark, data_dir)
+    return spark.sql(VALIDATION_SQL)
+
+
 def sql_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL entry points and return the productivity view."""
     register(spark, data_dir)

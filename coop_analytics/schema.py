@@ -7,7 +7,7 @@ constraint checks, loads and migrations all take their rules from the
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -239,6 +239,31 @@ LEGACY_HARVESTS = TableSpec(
     unique=("HarvestId",),
 )
 
+
+def legacy_name(column: str) -> str:
+    """Name of a column in the legacy database: PascalCase, with GPS in capitals."""
+    return "".join("GPS" if part == "gps" else part.capitalize() for part in column.split("_"))
+
+
+def _legacy(spec: TableSpec) -> TableSpec:
+    """The legacy export of a table with the same columns in the same order."""
+    return TableSpec(f"legacy_{spec.name}", tuple(replace(c, name=legacy_name(c.name)) for c in spec.columns),
+                     key=legacy_name(spec.key), unique=tuple(map(legacy_name, spec.unique)))
+
+
+LEGACY_CROP_TYPES = _legacy(CROP_TYPES)
+LEGACY_MEMBER_ACCOUNTS = _legacy(MEMBER_ACCOUNTS)
+LEGACY_FARM_FIELDS = _legacy(FARM_FIELDS)
+LEGACY_COMMODITY_PRICES = _legacy(COMMODITY_PRICES)
+
+# New members to insert; the table gives them their keys.
+MEMBER_SEED = TableSpec(
+    "member_seed",
+    tuple(MEMBER_ACCOUNTS.column(c) for c in ("member_number", "first_name", "last_name", "email", "phone_number",
+                                              "membership_date", "status")),
+    key="member_number",
+)
+
 HARVEST_AUDIT_LOG = TableSpec(
     "harvest_audit_log",
     (
@@ -303,6 +328,11 @@ ALL_TABLES = {
         *DOMAIN_TABLES,
         HARVEST_CHANGES,
         LEGACY_HARVESTS,
+        LEGACY_CROP_TYPES,
+        LEGACY_MEMBER_ACCOUNTS,
+        LEGACY_FARM_FIELDS,
+        LEGACY_COMMODITY_PRICES,
+        MEMBER_SEED,
         HARVEST_AUDIT_LOG,
         UNIT_FACTORS,
         GRADE_BANDS,
