@@ -76,6 +76,7 @@ class Index:
         """Inverse document frequencies; words in over a fifth of the documents do not count."""
         self.weight = np.where(frequency > 0.2 * n_docs, 0, np.log((n_docs + 1) / (frequency + 1))).astype(np.float32)
         self.unseen = float(np.log(n_docs + 1))
+        self.telling = [x[np.argsort(-self.weight[x], kind="stable")[:max(4, len(x) // 3)]] for x in self.items]
 
     def fit(self, spark: SparkSession, rank: int = RANK, rounds: int = 2, seed: int = 1) -> None:
         """Randomised SVD of the passages by word: sums of products over partitions, then a small factorisation."""
@@ -117,14 +118,19 @@ class Index:
         full = np.flatnonzero(vectors.any(1))
         vectors = vectors[full]
         best: dict[int, tuple[float, float]] = {}
+        # One flag for each known word; unknown words (-1) set the last one, which no passage asks for.
+        seen = np.zeros(len(self.known) + 1, bool)
         for i in range(0, len(full), 4096):
             alike = vectors[i:i + 4096] @ self.latent.T
             for k, item in zip(*np.nonzero(alike >= cosine)):
                 words = self.items[item]
                 start = full[i + k] * half
                 near = x[max(0, start - len(words)):start + STRETCH + len(words)]
-                telling = words[np.argsort(-self.weight[words], kind="stable")[:max(4, len(words) // 3)]]
-                if np.isin(telling, near).mean() < 0.5:
+                telling = self.telling[item]
+                seen[near] = True
+                found = np.count_nonzero(seen[telling])
+                seen[near] = False
+                if 2 * found < len(telling):
                     continue
                 share = common_length(near, words) / len(words)
                 if share >= shared and share > best.get(item, (0, 0))[1]:
