@@ -67,29 +67,35 @@ class LineRuns:
         return reduce(DataFrame.unionAll, [*self.settled, *found])
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = 4, text: str = "text") -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = 4, text: str = "text",
+                      leave_first: str | None = None) -> DataFrame:
     """Every row of ``docs`` with ``text`` rid of lines that at least ``min_docs`` rows have.
 
     Adds n_lines and n_dropped. Every row counts as a document, repeated rows
     too; a line counts once for each. Empty lines always stay. A NULL text has
     one empty line and becomes the empty text. An empty table stays empty.
-    Columns of ``docs`` named n_lines or n_dropped are replaced.
+    Columns of ``docs`` named n_lines or n_dropped are replaced. With
+    ``leave_first``, a column of ``docs``, each line stays in the document that
+    has the least value of it among those with the line.
     """
-    keyed = docs.select(F.md5(text).alias("_text"), F.transform(lines(F.col(text)), line_hash).alias("_hashes")).where(
-        F.col("_text").isNotNull())
-    keyed = stored(keyed.withColumn("_batch", F.pmod(F.xxhash64("_text"), F.lit(batches))), "line-hashes")
+    row = F.struct(*([F.col(leave_first).alias("first")] if leave_first else []), F.md5(text).alias("text"))
+    keyed = docs.where(F.col(text).isNotNull()).select(row.alias("_row"), F.transform(lines(F.col(text)), line_hash).alias("_hashes"))
+    keyed = stored(keyed.withColumn("_batch", F.pmod(F.xxhash64("_row.text"), F.lit(batches))), "line-hashes")
     runs = LineRuns(min_docs)
     for i in range(batches):
         batch = keyed.where(F.col("_batch") == i)
         runs.add(batch.select(F.explode(F.array_distinct("_hashes")).alias("hash")).where("hash IS NOT NULL"))
-    at = keyed.select("_text", F.posexplode("_hashes").alias("_at", "hash")).where("hash IS NOT NULL")
-    gone = at.join(stored(runs.common(), "common-lines"), "hash").groupBy("_text").agg(F.collect_set("_at").alias("_gone"))
-    return _remove(docs, gone, text)
+    at = keyed.select("_row", F.posexplode("_hashes").alias("_at", "hash")).where("hash IS NOT NULL")
+    found = at.join(stored(runs.common(), "common-lines"), "hash")
+    if leave_first:
+        found = stored(found, "common-places")
+        found = found.join(found.groupBy("hash").agg(F.min("_row").alias("_row")), ["hash", "_row"], "left_anti")
+    return _remove(docs.withColumn("_row", row), found.groupBy("_row").agg(F.collect_set("_at").alias("_gone")), text)
 
 
 def _remove(docs: DataFrame, gone: DataFrame, text: str) -> DataFrame:
-    """``docs`` without the lines whose positions ``gone`` lists by the MD5 of the text."""
-    out = docs.withColumn("_text", F.md5(text)).join(gone, "_text", "left").withColumn("_lines", lines(F.col(text)))
+    """``docs`` without the lines whose positions ``gone`` lists by ``_row``."""
+    out = docs.join(gone, "_row", "left").withColumn("_lines", lines(F.col(text)))
     every = F.sequence(F.lit(0), F.size("_lines") - 1)
     left = F.transform(F.array_except(every, F.col("_gone")), lambda i: F.get(F.col("_lines"), i))
     out = out.withColumns({
@@ -97,7 +103,7 @@ def _remove(docs: DataFrame, gone: DataFrame, text: str) -> DataFrame:
         "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
         text: F.when(F.col("_gone").isNull(), F.coalesce(F.col(text), F.lit(""))).otherwise(F.array_join(left, "\n")),
     })
-    return out.withColumn("n_dropped", F.greatest("n_dropped", F.lit(0))).drop("_text", "_gone", "_lines")
+    return out.withColumn("n_dropped", F.greatest("n_dropped", F.lit(0))).drop("_row", "_gone", "_lines")
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

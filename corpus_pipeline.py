@@ -20,8 +20,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that recur across documents, and documents of which nothing is left."""
-    cleaned = line_runs.drop_common_lines(docs).where(r"n_dropped = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
+    """Leave lines that recur across documents in the first one only, and drop documents of which nothing is left.
+
+    One copy of a text with many copies stays whole that way.
+    """
+    cleaned = line_runs.drop_common_lines(docs, leave_first="doc_id").where(r"n_dropped = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

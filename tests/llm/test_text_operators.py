@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from coop_analytics.llm import (components, language_models, latent_search, line_runs, near_duplicates, packing, quality,
                                 shared_passages, url_rules, warc, word_languages)
 
@@ -63,6 +64,14 @@ def test_common_lines_go(spark):
         ("", 1, 0), ("", 1, 0), ("", 1, 1), ("Share this", 1, 0)]
 
 
+def test_one_copy_of_a_common_text_stays(spark):
+    body = f"{prose(4, 60)}\n{prose(5, 60)}\n{prose(4, 60)}"
+    docs = table(spark, [prose(6, 80), *[body] * 12, f"{prose(7, 70)}\n{prose(5, 60)}"])
+    left = corpus_pipeline.own_lines(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(0, prose(6, 80)), (1, body), (13, prose(7, 70))}
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, left, "").collect()} == {0, 1, 13}
+
+
 def test_line_runs_compact(spark):
     runs = line_runs.LineRuns(min_docs=3, fan_out=2)
     for _ in range(5):
