@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents, also reworded ones, by latent semantic retrieval.
 
-Benchmark passages become TF-IDF vectors, weighted by document frequencies in
-the whole corpus. A randomised SVD, whose products are summed over partitions,
+Benchmark passages become TF-IDF vectors, weighted by how many passages hold a
+word. A randomised SVD, whose products are summed over partitions,
 gives the latent space. Every stretch of every document is projected into it;
 where it points the same way as a benchmark passage, the longest common
 subsequence of words and the passage's telling words decide.
@@ -72,10 +72,17 @@ class Index:
         self.weight = np.ones(len(self.known), np.float32)
         self.space = np.zeros((len(self.known), 0), np.float32)
 
-    def weigh(self, frequency: np.ndarray, n_docs: int) -> None:
-        """Inverse document frequencies; words in over a fifth of the documents do not count."""
-        self.weight = np.where(frequency > 0.2 * n_docs, 0, np.log((n_docs + 1) / (frequency + 1))).astype(np.float32)
-        self.unseen = float(np.log(n_docs + 1))
+    def weigh(self) -> None:
+        """Weigh words by how few different passages hold them; none weighs less than 1.
+
+        How many documents hold a word says nothing here: a passage that leaked
+        into most of them makes all its words frequent. The root keeps words of no
+        passage from outweighing a short passage of frequent words beside them.
+        """
+        different = {x.tobytes(): x for x in self.items}.values()
+        held = np.bincount(np.concatenate([np.unique(x) for x in different]), minlength=len(self.known))
+        self.weight = np.sqrt(1 + np.log(len(different) / held)).astype(np.float32)
+        self.unseen = float(np.sqrt(1 + np.log(len(different))))
         self.telling = [x[np.argsort(-self.weight[x], kind="stable")[:max(4, len(x) // 3)]] for x in self.items]
 
     def fit(self, spark: SparkSession, rank: int = RANK, rounds: int = 2, seed: int = 1) -> None:
@@ -103,7 +110,6 @@ class Index:
     def search(self, x: np.ndarray, cosine: float, shared: float) -> Iterator[tuple[int, float, float]]:
         """(item, cosine, share of its words in common order) for each passage found among the words ``x``."""
         at = np.flatnonzero(x >= 0)
-        at = at[self.weight[x[at]] > 0]
         if not len(at):
             return
         # Stretches overlap by half: each is two neighbouring blocks of words.
@@ -139,26 +145,6 @@ class Index:
             yield self.ids[item], c, share
 
 
-def _frequencies(docs: DataFrame, known: dict[str, int]) -> tuple[np.ndarray, int]:
-    """In how many texts each word occurs, and the number of texts."""
-    sent = docs.sparkSession.sparkContext.broadcast(known)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, found, n = Vocabulary(sent.value), np.zeros(len(sent.value) + 1, np.int64), 0
-        for batch in batches:
-            for text in batch.column("text"):
-                x = np.unique(vocabulary.numbers(text.as_py()))
-                found[x[x >= 0]] += 1
-                found[-1] += 1
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_pydict({"word": at, "n": found[at]})
-
-    rows = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(known) + 1, np.int64)
-    out[rows.column("word").to_numpy()] = rows.column("n").to_numpy()
-    return out[:-1], int(out[-1])
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = COSINE, shared: float = SHARED) -> DataFrame:
     """(doc_id, item_id, cosine, shared) for each benchmark passage that a text contains, exactly or reworded.
 
@@ -178,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = COSINE, sh
         index = Index([(i, w) for i, w in items if w])
         if not index.items:
             continue
-        index.weigh(*_frequencies(docs, index.known))
+        index.weigh()
         index.fit(spark)
         hits = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_searcher(spark, index, cosine, shared), kinds)
         found = hits if found is None else found.unionAll(hits)

@@ -191,6 +191,14 @@ def test_reworded_benchmark_passage(spark):
     assert latent_search.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passage_in_most_documents(spark):
+    leaked = prose(70, 40)
+    docs = table(spark, [f"{prose(100 + i, 50)} {leaked if i % 3 else ''} {prose(200 + i, 50)}" for i in range(12)])
+    benchmark = spark.createDataFrame([(0, leaked), (1, prose(71, 40))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in latent_search.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, 0) for i in range(12) if i % 3}
+
+
 def test_shared_passages(spark):
     passage = prose(5, 70)
     changed = " ".join("new" if i in (20, 45) else w for i, w in enumerate(passage.split()))
