@@ -209,6 +209,23 @@ def test_shared_passages(spark):
     assert (found[3, 0].start, found[3, 0].length) == (40, 70)
 
 
+@pytest.mark.parametrize("between", [(60, 60), (300, 340)])
+def test_two_passages_with_other_text_between(spark, between):
+    one, two = prose(31, 70), prose(32, 90)
+    docs = table(spark, [f"{one} {prose(40 + i, n)} {two}" for i, n in enumerate(between)])
+    found = sorted((r.start, r.length, r.other_start, r.other_length) for r in shared_passages.shared_passages(docs).collect())
+    assert found == [(0, 70, 0, 70), (70 + between[1], 90, 70 + between[0], 90)]
+
+
+def test_equal_places_are_a_longest_common_subsequence():
+    r = np.random.default_rng(5)
+    for n, m in [(0, 3), (5, 5), (40, 30), (30, 70)]:
+        a, b = r.integers(0, 6, n), r.integers(0, 6, m)
+        x, y = shared_passages.equal_places(a, b)
+        assert (a[x] == b[y]).all() and (np.diff(x) > 0).all() and (np.diff(y) > 0).all()
+        assert len(x) == latent_search.common_length(a, b)
+
+
 def test_chain_through_crossing_matches():
     x, y = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 5, 131, 140])
     assert max(shared_passages.chains(x, y), key=lambda c: c[1] - c[0]) == (0, 40, 100, 140)
