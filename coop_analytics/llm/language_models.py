@@ -1,14 +1,17 @@
 """Scoring texts by how much better a target language model predicts them than a background one.
 
-Both models are interpolated bigram models over the same hashed vocabulary,
-counted in the same way: the target model on chosen documents, the background
-model on all, with its counts thinned to the size of the target. The tables have a fixed number of buckets, so they can be sent to
-every task at any size of the corpus.
+Both models are interpolated bigram models with exact counts of all words and
+pairs, which stay in a Spark table: the target model on chosen documents, the
+background model on all, with its counts thinned to the size of the target.
+Documents are dealt into blocks of about a megabyte. Each block's different words
+and pairs are counted, joined with the table and brought back to score the block,
+so that no task holds more than a block needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -19,45 +22,68 @@ from coop_analytics.llm.ngrams import mixed, word_hashes
 from coop_analytics.llm.tables import stored
 from coop_analytics.llm.text import read_table
 
-WORD_BITS, PAIR_BITS = 18, 21
+#: Bytes of text that are scored together.
+BLOCK = 1_000_000
 #: Words after which a pair's own frequency weighs as much as its second word's.
 HALF_WEIGHT = 8.0
 SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
-def _buckets(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the words of a text and of its pairs of neighbours; pairs come after all words."""
-    words = mixed(word_hashes(text))
-    pairs = mixed(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - PAIR_BITS)
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), pairs.astype(np.int64) + (1 << WORD_BITS)
-
-
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-    counts, held, n = np.zeros((2, size), np.int64), ([], []), 0
-
-    def add() -> None:
-        for k in (0, 1):
-            if held[k]:
-                counts[k] += np.bincount(np.concatenate(held[k]), minlength=size)
-                held[k].clear()
-
-    for batch in batches:
-        for text, chosen in zip(batch.column("text"), batch.column("target").to_pylist()):
-            found = _buckets(text.as_py())
-            held[bool(chosen)].extend(found)
-            n += len(found[0])
-            if n > 2_000_000:
-                add()
-                n = 0
-    add()
-    used = np.flatnonzero(counts.any(0))
-    for i in range(0, len(used), 100_000):
-        at = used[i:i + 100_000]
-        yield pa.RecordBatch.from_pydict({"bucket": at.astype(np.int32), "n": counts[:, at].sum(0), "n_target": counts[1, at]})
+class Grams:
+    """The different words and pairs of neighbours in a block of texts, with their counts in it.
 
+    They are 63-bit hashes, even for words and odd for pairs.
+    """
 
-def _loss(counts: np.ndarray, own: float, words: np.ndarray, pairs: np.ndarray, total: float) -> float:
+    def __init__(self, block: pa.Table):
+        self.n_words, parts = [], [np.zeros(0, np.int64)]
+        for text in block.column("text"):
+            words = mixed(word_hashes(text.as_py()))
+            pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
+            parts += [(words & ~np.uint64(1)).view(np.int64), (pairs | np.uint64(1)).view(np.int64)]
+            self.n_words.append(len(words))
+        self.different, self.at, self.n = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        chosen = np.repeat(block.column("target").to_numpy().astype(np.float64), [max(0, 2 * n - 1) for n in self.n_words])
+        self.n_target = np.bincount(self.at, chosen, len(self.n)).astype(np.int64)
+
+    def texts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in ``different`` of each text's words and pairs."""
+        start = 0
+        for n in self.n_words:
+            end = start + max(0, 2 * n - 1)
+            yield self.at[start:start + n], self.at[start + n:end]
+            start = end
+
+
+def _count(block: pa.Table) -> pa.Table:
+    grams = Grams(block)
+    ids = np.full(len(grams.n), block.column("block")[0].as_py(), np.int64)
+    return pa.table({"block": ids, "gram": grams.different, "n": grams.n, "n_target": grams.n_target})
+
+
+def thinned(grams: np.ndarray, counts: np.ndarray, ratio: float) -> np.ndarray:
+    """How many of ``counts`` stay if each one does with probability ``ratio``; a gram's draw is the same in every block."""
+    if ratio >= 1 or ratio <= 0:
+        return counts * float(ratio > 0)
+    draw = ((mixed(grams.view(np.uint64) ^ np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) + 0.5) / 2.0 ** 53
+    out, mean = np.zeros(len(counts)), counts * ratio
+    many = np.flatnonzero(mean > 100)
+    out[many] = np.rint(mean[many] + np.sqrt(mean[many] * (1 - ratio)) * [NormalDist().inv_cdf(u) for u in draw[many].tolist()])
+    out[many] = np.clip(out[many], 0, counts[many])
+    # The others by the inverse of the distribution function, one more kept at a time.
+    left, k = np.flatnonzero(mean <= 100), 0
+    chance = np.exp(counts[left] * np.log1p(-ratio))
+    below = chance.copy()
+    while len(left):
+        on = (draw[left] > below) & (k < counts[left])
+        left, chance, below = left[on], chance[on], below[on]
+        chance = chance * (counts[left] - k) / (k + 1) * (ratio / (1 - ratio))
+        below, k = below + chance, k + 1
+        out[left] = k
+    return out
+
+
+def _loss(counts: np.ndarray, own: float, words: np.ndarray, pairs: np.ndarray, total: float, n_different: int) -> float:
     """Mean negative log probability of the words, less ``own`` times their own text's counts."""
     def seen(x: np.ndarray) -> np.ndarray:
         c = counts[x].astype(np.float64)
@@ -67,7 +93,7 @@ def _loss(counts: np.ndarray, own: float, words: np.ndarray, pairs: np.ndarray,
         return np.maximum(c, 0)
 
     single = seen(words)
-    p = (single + 1) / (max(0.0, total - own * len(words)) + (1 << WORD_BITS))
+    p = (single + 1) / (max(0.0, total - own * len(words)) + n_different + 1)
     before = single[:-1]
     pair = np.divide(seen(pairs), before, out=np.zeros(len(before)), where=before > 0)
     weight = before / (before + HALF_WEIGHT)
@@ -85,35 +111,35 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Without any target document all target losses come from smoothing alone.
     """
     docs = stored(docs.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target")), "marked")
-    counted = docs.select("text", "target").mapInArrow(_count, "bucket int, n long, n_target long")
-    model = counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()
-    tables = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.float32)
-    at = model.column("bucket").to_numpy()
-    tables[0, at], tables[1, at] = model.column("n_target").to_numpy(), model.column("n").to_numpy()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK)))
+    counts = stored(docs.groupBy("block").applyInArrow(_count, "block long, gram long, n long, n_target long"), "gram-counts")
+    model = stored(counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"),
+                                              F.count(F.lit(1)).alias("n_blocks")), "language-models")
+    n_different, n_words, n_target = model.where("gram % 2 = 0").agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
     # Thinned at random to the target's size, the background has seen no more words than the target.
-    ratio = tables[0, :1 << WORD_BITS].sum(dtype=np.float64) / max(1.0, tables[1, :1 << WORD_BITS].sum(dtype=np.float64))
-    tables[1] = np.random.default_rng(1).binomial(tables[1].astype(np.int64), min(1.0, ratio))
-    totals = tables[:, :1 << WORD_BITS].sum(1, dtype=np.float64)
-    sent = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = sent.value
-        for batch in batches:
-            rows = []
-            for i, text, chosen in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("target").to_pylist()):
-                words, pairs = _buckets(text.as_py())
-                if not len(words):
-                    rows.append((i, 0, None, None, None))
-                    continue
-                a = _loss(target, float(chosen), words, pairs, totals[0])
-                b = _loss(background, ratio, words, pairs, totals[1])
-                rows.append((i, len(words), a, b, a - b))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return docs.mapInArrow(score, SCORES)
+    ratio = n_target / max(1, n_words)
+    # What occurs in one block only is counted there again.
+    known = counts.select("block", "gram").join(model.where("n_blocks > 1").drop("n_blocks"), "gram")
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        grams, rows = Grams(block), []
+        at = np.searchsorted(grams.different, known.column("gram").to_numpy())
+        grams.n[at], grams.n_target[at] = known.column("n").to_numpy(), known.column("n_target").to_numpy()
+        background = thinned(grams.different, grams.n, ratio)
+        for i, chosen, (words, pairs) in zip(block.column("doc_id").to_pylist(), block.column("target").to_pylist(), grams.texts()):
+            if not len(words):
+                rows.append((i, 0, None, None, None))
+                continue
+            a = _loss(grams.n_target, float(chosen), words, pairs, n_target, n_different)
+            b = _loss(background, ratio, words, pairs, n_target, n_different)
+            rows.append((i, len(words), a, b, a - b))
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
+        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)],
+                        names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+
+    return docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def score_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,6 +239,33 @@ def test_target_texts_score_lower(spark):
     assert (rows[60].n_tokens, rows[60].score, rows[61].score) == (0, None, None)
 
 
+def test_losses_from_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_models, "BLOCK", 40_000)
+    texts = [" ".join(f"w{(i * 7919 + k * k) % 40_000}" for k in range(2_000)) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    split = [t.split() for t in texts]
+    words, pairs = Counter(w for t in split for w in t), Counter(p for t in split for p in zip(t, t[1:]))
+    rows = {r.doc_id: r for r in language_models.score_documents(docs).collect()}
+    assert len(rows) == len(texts)
+    for i in (0, 17):
+        own, own_pairs = Counter(split[i]), Counter(zip(split[i], split[i][1:]))
+        single = [words[w] - own[w] for w in split[i]]
+        p = [(n + 1) / (sum(words.values()) - len(split[i]) + len(words) + 1) for n in single]
+        for k, pair in enumerate(zip(split[i], split[i][1:])):
+            if n := single[k]:
+                p[k + 1] = n / (n + 8) * min(1, (pairs[pair] - own_pairs[pair]) / n) + 8 / (n + 8) * p[k + 1]
+        assert rows[i].target_loss == pytest.approx(-np.log(p).mean())
+        assert rows[i].score == pytest.approx(0)
+
+
+def test_thinning_keeps_the_share():
+    grams = np.arange(200_000)
+    for n, ratio in [(1, 0.3), (40, 0.2), (5_000, 0.1)]:
+        left = language_models.thinned(grams, np.full(len(grams), n), ratio)
+        assert left.mean() == pytest.approx(n * ratio, rel=0.01)
+        assert left.var() == pytest.approx(n * ratio * (1 - ratio), rel=0.03)
+
+
 def test_languages_of_switched_text(spark):
     kinds = {"aa": "abcdefg", "bb": "nopqrst"}
     rows = [(i, prose(i, 90, kinds[k]), k) for i, k in enumerate(["aa", "bb"] * 30)]
