@@ -209,6 +209,14 @@ def test_shared_passages(spark):
     assert (found[3, 0].start, found[3, 0].length) == (40, 70)
 
 
+def test_passages_with_every_twelfth_word_changed(spark):
+    passages = [prose(300 + i, 60) for i in range(20)]
+    changed = [" ".join("new" if k % 12 == 11 else w for k, w in enumerate(p.split())) for p in passages]
+    docs = table(spark, [f"{prose(400 + i, 30)} {p} {prose(500 + i, 30)}" for i, p in enumerate(passages + changed)])
+    found = {(r.doc_id, r.other_doc_id) for r in shared_passages.shared_passages(docs).collect()}
+    assert found == {(20 + i, i) for i in range(20)}
+
+
 @pytest.mark.parametrize("between", [(60, 60), (300, 340)])
 def test_two_passages_with_other_text_between(spark, between):
     one, two = prose(31, 70), prose(32, 90)
