@@ -209,6 +209,13 @@ def test_shared_passages(spark):
     assert (found[3, 0].start, found[3, 0].length) == (40, 70)
 
 
+def test_passage_whose_halves_occur_earlier(spark):
+    one, two = prose(51, 40), prose(52, 40)
+    docs = table(spark, [f"{prose(53, 30)} {one}", f"{two} {prose(54, 30)}", f"{prose(55, 20)} {one} {two}", f"{one} {two} {prose(56, 20)}"])
+    found = [(r.doc_id, r.other_doc_id, r.start, r.length, r.other_start) for r in shared_passages.shared_passages(docs).collect()]
+    assert found == [(3, 2, 0, 80, 20)]
+
+
 def test_passages_with_every_twelfth_word_changed(spark):
     passages = [prose(300 + i, 60) for i in range(20)]
     changed = [" ".join("new" if k % 12 == 11 else w for k, w in enumerate(p.split())) for p in passages]
