@@ -29,6 +29,7 @@ from coop_analytics.operators.common import distinct_harvests
 from coop_analytics.schema import DOMAIN_TABLES, HARVESTS
 from coop_analytics.session import new_output_path
 from coop_analytics.sources.sinks import write_table, year_partition
+from coop_analytics.plans.change_log import apply_new_statements
 from coop_analytics.sources.tables import Tables
 
 # Load time used by the seed and default-filling jobs unless one is given, so
@@ -412,15 +413,17 @@ def assign_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_identity(feed, key_floor(t.harvests, feed)).select(*IDENTITY_COLUMNS)
 
 
-def harvest_apply_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed to a versioned harvest table: quarantine rejects, append the
-    audit rows and write the new snapshot as a new version (never over its
-    input). Applying the same feed again to that table changes nothing."""
-    from coop_analytics.plans.harvest_table import HarvestTable, apply_to_table
+def harvest_apply_changes_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the feed to the harvests and write the new table beside them.
 
+    Rejected change rows go to a quarantine and audit rows to a log, both under
+    ``root`` (by default a new folder). Statements that a log there already
+    holds are left out, so applying them again changes nothing.
+    """
     t = Tables(spark, data_dir)
-    table = HarvestTable(spark, new_output_path(spark, "harvest_table"))
-    return apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types, full_every=1)
+    root = root or new_output_path(spark, "harvest_changes")
+    changed = apply_new_statements(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types, root)
+    return write_table(changed, new_output_path(spark, "harvests_changed"), cluster_by=["harvest_id"])
 
 
 def change_feed_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +447,7 @@ def audit_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from coop_analytics.operators.changes import replay_audit
 
     t = Tables(spark, data_dir)
-    log = write_table(_feed(spark, data_dir).audit(log_deletes=True, with_order=True), new_output_path(spark, "audit_log_full"))
+    log = write_table(_feed(spark, data_dir).audit(log_deletes=True), new_output_path(spark, "audit_log_full"))
     return replay_audit(t.harvests, log)
 
 
@@ -453,7 +456,7 @@ def audit_log_compaction_job(spark: SparkSession, data_dir: str, statement_id: i
     from coop_analytics.operators.changes import compact_audit
 
     s = statement_id if statement_id is not None else middle_statement(spark, data_dir)
-    return compact_audit(_feed(spark, data_dir).audit(log_deletes=True, with_order=True), s).drop("entry_order")
+    return compact_audit(_feed(spark, data_dir).audit(log_deletes=True), s)
 
 
 def middle_statement(spark: SparkSession, data_dir: str) -> int:

@@ -3,9 +3,8 @@ reorder alerts, each kept current as files arrive.
 
 All run as file-source streams with a checkpoint in shared storage and can be
 run continuously or with ``available_now`` (process what has arrived, stop).
-Exactly-once output comes from Spark's checkpoint plus write-once attempt
-folders that count only once committed (see ``versioned``), or from the file
-sink's own commit log.
+A batch that runs again after a failure replaces what it wrote (see ``batches``),
+or the file sink's own log makes its rows count once.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from coop_analytics.functions.units import yield_bushels
 from coop_analytics.operators.inventory import reorder_report
@@ -22,7 +22,13 @@ from coop_analytics.operators.loads import harvest_load
 from coop_analytics.operators.prices import QUOTE_COLUMNS, latest_prices
 from coop_analytics.operators.productivity import field_report
 from coop_analytics.schema import COMMODITY_PRICES, FERTILIZER_STOCK, HARVESTS
-from coop_analytics.streaming.versioned import BatchLog, CommitLog, VersionedTable, new_attempt
+from coop_analytics.streaming.batches import create, read_batches, write_batch
+
+
+REJECTED = HARVESTS.schema.add("reasons", ArrayType(StringType()))
+QUOTES = StructType([f for f in COMMODITY_PRICES.schema if f.name in QUOTE_COLUMNS])
+TOTALS = (StructType().add("field_id", "long").add("total_yield", "decimal(38,2)").add("harvest_count", "long")
+          .add("last_harvest_date", "date"))
 
 
 def _reader(spark: SparkSession, schema, max_files: int | None):
@@ -48,12 +54,11 @@ def start_harvest_intake(spark: SparkSession, harvest_dir: str, fields: DataFram
 
     Each harvest_id is admitted once (Spark's streaming deduplication keeps the
     seen keys in the checkpointed state store), so a repeat arriving in a later
-    batch adds nothing and is not quarantined. Each batch writes a new attempt
-    folder and commits it; readers see one committed attempt per batch.
+    batch adds nothing and is not quarantined.
     """
-    table = BatchLog(spark, os.path.join(root, "harvests"))
-    quarantine = BatchLog(spark, os.path.join(root, "quarantine"))
-    log = CommitLog(spark, os.path.join(root, "_commits"))
+    table, quarantine = os.path.join(root, "harvests"), os.path.join(root, "quarantine")
+    create(spark, table, HARVESTS.schema)
+    create(spark, quarantine, REJECTED)
     stream = _reader(spark, HARVESTS.schema, max_files_per_trigger).parquet(harvest_dir)
     fresh = stream.dropDuplicates(["harvest_id"])
 
@@ -62,18 +67,22 @@ def start_harvest_intake(spark: SparkSession, harvest_dir: str, fields: DataFram
         batch = batch.persist()
         try:
             res = harvest_load(batch, fields, crops)
-            attempt = new_attempt()
-            table.write(res.accepted, batch_id, attempt)
-            quarantine.write(res.rejected, batch_id, attempt)
-            log.commit(batch_id, attempt)
+            write_batch(res.accepted, table, batch_id)
+            write_batch(res.rejected, quarantine, batch_id)
         finally:
             batch.unpersist()
 
     return _start(fresh, os.path.join(root, "_checkpoint"), available_now, fn=load_batch)
 
 
-def read_intake(spark: SparkSession, root: str, like: DataFrame, which: str = "harvests") -> DataFrame:
-    return BatchLog(spark, os.path.join(root, which)).read(like, CommitLog(spark, os.path.join(root, "_commits")))
+def read_intake(spark: SparkSession, root: str) -> DataFrame:
+    """The harvest table so far."""
+    return read_batches(spark, os.path.join(root, "harvests"), HARVESTS.schema).drop("batch_id")
+
+
+def read_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected harvests so far, each with every reason."""
+    return read_batches(spark, os.path.join(root, "quarantine"), REJECTED).drop("batch_id")
 
 
 # ---- field productivity ------------------------------------------------------------
@@ -84,76 +93,53 @@ def start_field_productivity(spark: SparkSession, harvest_dir: str, root: str,
     """Keep per-field harvest totals current in ``<root>/field_totals``.
 
     New harvest ids (deduplicated across batches by the stream's state) are
-    aggregated per field in each batch and merged with the previous version:
-    sums and counts add, the last date is the later one. Join the totals with
-    the field, member and crop tables via ``field_productivity_view``.
+    aggregated per field, and each batch adds its totals of the fields it touches.
+    ``field_productivity_view`` sums them up and joins the field, member and crop tables.
     """
-    totals = VersionedTable(spark, os.path.join(root, "field_totals"))
+    totals = os.path.join(root, "field_totals")
+    create(spark, totals, TOTALS)
     stream = _reader(spark, HARVESTS.schema, max_files_per_trigger).parquet(harvest_dir)
     fresh = stream.dropDuplicates(["harvest_id"])
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("field_id").agg(
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("field_id").agg(
             F.sum(yield_bushels(F.col("quantity"), F.col("unit_type"))).cast("decimal(38,2)").alias("total_yield"),
             F.count(F.lit(1)).alias("harvest_count"),
             F.max("harvest_date").alias("last_harvest_date"),
-        )
-        prev = totals.last_commit(before_batch=batch_id)
-        merged = delta
-        if prev is not None:
-            merged = (
-                totals.read(prev, delta).unionByName(delta)
-                .groupBy("field_id")
-                .agg(F.sum("total_yield").cast("decimal(38,2)").alias("total_yield"),
-                     F.sum("harvest_count").alias("harvest_count"),
-                     F.max("last_harvest_date").alias("last_harvest_date"))
-            )
-        attempt = new_attempt()
-        totals.write(merged, batch_id, attempt)
-        totals.commit(batch_id, attempt)
-
-    return _start(fresh, os.path.join(root, "_checkpoint"), available_now, fn=merge_batch)
+        ), totals, batch_id)
+
+    return _start(fresh, os.path.join(root, "_checkpoint"), available_now, fn=add_batch)
 
 
 def field_productivity_view(spark: SparkSession, root: str, fields: DataFrame, members: DataFrame,
                             crops: DataFrame) -> DataFrame:
-    """The productivity report over the latest committed field totals."""
-    like = spark.createDataFrame([], "field_id bigint, total_yield decimal(38,2), harvest_count bigint, "
-                                     "last_harvest_date date")
-    latest = VersionedTable(spark, os.path.join(root, "field_totals")).read_latest(like)
-    return field_report(fields, members, crops, latest if latest is not None else like)
+    """The productivity report over all batches so far."""
+    totals = read_batches(spark, os.path.join(root, "field_totals"), TOTALS).groupBy("field_id").agg(
+        F.sum("total_yield").cast("decimal(38,2)").alias("total_yield"), F.sum("harvest_count").alias("harvest_count"),
+        F.max("last_harvest_date").alias("last_harvest_date"))
+    return field_report(fields, members, crops, totals)
 
 
 # ---- latest prices -----------------------------------------------------------------
 
 def start_latest_prices(spark: SparkSession, price_dir: str, root: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep each crop's latest quotes in ``<root>/latest``, whatever order dates arrive in.
+    """Keep each batch's own latest quotes of every crop in ``<root>/latest``, whatever order dates arrive in.
 
-    A quote older than its crop's latest date can never become latest again,
-    so the previous version plus the batch hold every quote that matters:
-    latest_prices(previous version + batch) equals latest_prices of everything
-    so far. A quote delivered again keeps its price_id and counts once.
+    A quote older than its crop's latest date in one batch can never become
+    latest again, so the kept quotes hold every one that matters.
     """
-    latest = VersionedTable(spark, os.path.join(root, "latest"))
+    latest = os.path.join(root, "latest")
+    create(spark, latest, QUOTES)
     stream = _reader(spark, COMMODITY_PRICES.schema, max_files_per_trigger).parquet(price_dir)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        quotes = batch.select(*QUOTE_COLUMNS)
-        prev = latest.last_commit(before_batch=batch_id)
-        if prev is not None:
-            quotes = latest.read(prev, quotes).unionByName(quotes)
-        attempt = new_attempt()
-        latest.write(latest_prices(quotes.dropDuplicates(["price_id"])), batch_id, attempt)
-        latest.commit(batch_id, attempt)
-
-    return _start(stream, os.path.join(root, "_checkpoint"), available_now, fn=merge_batch)
+    return _start(stream, os.path.join(root, "_checkpoint"), available_now,
+                  fn=lambda batch, batch_id: write_batch(latest_prices(batch), latest, batch_id))
 
 
 def read_latest_prices(spark: SparkSession, root: str) -> DataFrame:
-    like = spark.createDataFrame([], COMMODITY_PRICES.schema).select(*QUOTE_COLUMNS)
-    got = VersionedTable(spark, os.path.join(root, "latest")).read_latest(like)
-    return got if got is not None else like
+    """Each crop's latest quotes so far. A quote delivered again keeps its price_id and counts once."""
+    kept = read_batches(spark, os.path.join(root, "latest"), QUOTES).drop("batch_id")
+    return latest_prices(kept.dropDuplicates(["price_id"]))
 
 
 # ---- reorder alerts ----------------------------------------------------------------

@@ -1,18 +1,21 @@
 """A row-by-row replay of the change feed, for comparison with the Spark job.
 
-It applies statements one at a time exactly as the rules state them; it is
-only meant for small test tables.
+It applies statements one at a time exactly as the rules state them: every row is
+tested against the state before its statement, and a harvest takes the last row
+that could apply. It is only meant for small test tables.
 """
 
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import groupby
 
 FACTORS = {"bushels": Decimal("1"), "tonnes": Decimal("36.7437"), "hundredweight": Decimal("1.667"),
            "kilograms": Decimal("0.0367437")}
 REQUIRED = ["field_id", "crop_type_id", "harvest_date", "quantity", "unit_type"]
 ORDER = ["statement_id", "field_id", "harvest_date", "crop_type_id", "quantity", "unit_type",
          "moisture_content", "grade_code", "created_date"]
+ROW = ["harvest_id", *ORDER[1:]]
 
 
 def yield_of(q, u):
@@ -24,6 +27,21 @@ def _sort_key(r):
     return tuple((0, 0) if r[c] is None else (1, r[c].encode() if isinstance(r[c], str) else r[c]) for c in ORDER)
 
 
+def _refusal(r, present, field_ids, crop_ids):
+    op = r["op"]
+    if op not in ("INSERT", "UPDATE", "DELETE"):
+        return "bad_op"
+    if (op == "INSERT") == present:
+        return "key_present" if present else "key_absent"
+    if op == "DELETE":
+        return None
+    if any(r[c] is None for c in REQUIRED):
+        return "null_column"
+    if r["field_id"] not in field_ids:
+        return "unknown_field"
+    return "unknown_crop" if r["crop_type_id"] not in crop_ids else None
+
+
 def replay(harvests: list[dict], changes: list[dict], field_ids: set, crop_ids: set, up_to=None):
     """Returns (snapshot by key, audit rows, rejects)."""
     state = {h["harvest_id"]: dict(h) for h in harvests}
@@ -34,37 +52,21 @@ def replay(harvests: list[dict], changes: list[dict], field_ids: set, crop_ids:
     keyless = sorted([r for r in rows if r["op"] == "INSERT" and r["harvest_id"] is None], key=_sort_key)
     for i, r in enumerate(keyless):
         r["harvest_id"] = floor + 1 + i
-    rows.sort(key=lambda r: r["statement_id"])
+    rows.sort(key=lambda r: (_sort_key(r)[0], r["op"] or "", *_sort_key(r)[1:], r["changed_by"] or "", r["changed_at"]))
     audit, rejects = [], []
-    for r in rows:
-        if up_to is not None and r["statement_id"] > up_to:
+    for statement, group in groupby(rows, key=lambda r: r["statement_id"]):
+        if up_to is not None and statement > up_to:
             break
-        op, k = r["op"], r["harvest_id"]
-        present = k is not None and k in state
-        reason = None
-        if op not in ("INSERT", "UPDATE", "DELETE"):
-            reason = "bad_op"
-        elif op == "INSERT" and present:
-            reason = "key_present"
-        elif op in ("UPDATE", "DELETE") and not present:
-            reason = "key_absent"
-        elif op != "DELETE" and any(r[c] is None for c in REQUIRED):
-            reason = "null_column"
-        elif op != "DELETE" and r["field_id"] not in field_ids:
-            reason = "unknown_field"
-        elif op != "DELETE" and r["crop_type_id"] not in crop_ids:
-            reason = "unknown_crop"
-        if reason:
-            rejects.append((r["statement_id"], k, op, reason))
-            continue
-        old = state.get(k)
-        if op == "DELETE":
-            del state[k]
-            audit.append((r["statement_id"], k, op, old, None))
-            continue
-        new = {c: r[c] for c in ["harvest_id", "field_id", "crop_type_id", "harvest_date", "quantity",
-                                 "unit_type", "moisture_content", "grade_code", "created_date"]}
-        new["yield_bushels"] = yield_of(r["quantity"], r["unit_type"])
-        state[k] = new
-        audit.append((r["statement_id"], k, op, old, new))
+        last = {}
+        for r in group:
+            reason = _refusal(r, r["harvest_id"] is not None and r["harvest_id"] in state, field_ids, crop_ids)
+            if reason:
+                rejects.append((statement, r["harvest_id"], r["op"], reason))
+            else:
+                last[r["harvest_id"]] = r
+        for k, r in last.items():
+            old = state.pop(k, None)
+            if r["op"] != "DELETE":
+                state[k] = {c: r[c] for c in ROW} | {"yield_bushels": yield_of(r["quantity"], r["unit_type"])}
+            audit.append((statement, k, r["op"], old, state.get(k)))
     return state, audit, rejects

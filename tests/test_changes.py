@@ -8,8 +8,10 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from coop_analytics.operators.changes import apply_feed, assign_identity, key_floor, replay_audit
+from coop_analytics.sources.sinks import write_table
 from coop_analytics.sources.tables import Tables
 from tests.sequential import replay
 
@@ -94,15 +96,28 @@ def test_keyless_ids_are_consecutive(case):
     assert ids == list(range(floor + 1, floor + 1 + len(ids)))
 
 
-def test_applying_a_feed_again_changes_nothing(spark, data_root, tmp_path):
-    from coop_analytics.plans.harvest_table import HarvestTable, apply_to_table
-
-    t = Tables(spark, os.path.join(data_root, "sf0.001"))
-    table = HarvestTable(spark, str(tmp_path / "table"))
-    first = apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
-    second = apply_to_table(table, t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
-    assert sorted(first.collect()) == sorted(second.collect())
+def test_the_last_row_of_a_statement_counts(spark, odd):
+    t = Tables(spark, odd)
     fed = apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
-    assert sorted(first.collect()) == sorted(fed.snapshot().collect())
-    log = table.audit_rows(fed.audit()).collect()
-    assert sorted(log) == sorted(fed.audit().collect())
+    twice = t.harvest_changes.distinct().where("harvest_id IS NOT NULL").groupBy("statement_id", "harvest_id").count().where("count > 1")
+    assert twice.count() == 1
+    log = fed.audit(log_deletes=True)
+    assert log.count() == log.select("statement_id", "harvest_id").distinct().count()
+    entry = log.join(twice, ["statement_id", "harvest_id"]).first()
+    assert _parsed(entry.new_value)["moisture_content"] == "17.75"
+
+
+def test_applying_a_feed_again_changes_nothing(spark, data_root, tmp_path):
+    from coop_analytics.plans.change_log import apply_new_statements
+
+    t, root = Tables(spark, os.path.join(data_root, "sf0.001")), str(tmp_path / "feeds")
+    feed = t.harvest_changes.where("harvest_id IS NOT NULL")
+    half = feed.agg(F.expr("percentile(statement_id, 0.5)")).first()[0]
+    rest = (feed, t.farm_fields, t.crop_types, root)
+    first = write_table(apply_new_statements(t.harvests, feed.where(F.col("statement_id") <= half), *rest[1:]), str(tmp_path / "1"))
+    second = write_table(apply_new_statements(first, *rest), str(tmp_path / "2"))
+    assert sorted(apply_new_statements(second, *rest).collect()) == sorted(second.collect())
+    fed = apply_feed(t.harvests, feed, t.farm_fields, t.crop_types)
+    assert sorted(second.collect()) == sorted(fed.snapshot().collect())
+    log = spark.read.parquet(os.path.join(root, "audit_log")).drop("batch_id")
+    assert sorted(log.collect()) == sorted(fed.audit().collect())

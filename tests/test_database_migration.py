@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from coop_analytics.operators import loads, migration
 from coop_analytics.operators.changes import apply_feed
 from coop_analytics.plans import database_migration, sql_catalog
-from coop_analytics.plans.harvest_table import HarvestTable, apply_to_table
 from coop_analytics.schema import FARM_FIELDS, MEMBER_ACCOUNTS, MEMBER_SEED, legacy_name
 from coop_analytics.sources.tables import Tables
 from tests.conftest import assert_same_rows, rows_of
@@ -81,18 +80,6 @@ def test_column_changes_follow_the_logged_images(spark, data_root):
     assert [r[0] for r in text] in ([26], [])
 
 
-def test_batches_merge_with_and_without_a_full_table(spark, data_root, tmp_path):
-    t = Tables(spark, os.path.join(data_root, "sf0.001"))
-    want = rows_of(apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types, floor=10**6).snapshot())
-    middle = t.harvest_changes.agg(F.expr("int(avg(statement_id))")).first()[0]
-    table = HarvestTable(spark, str(tmp_path / "table"))
-    for part, full in ((F.col("statement_id") <= middle, False), (F.col("statement_id") > middle, True)):
-        got = apply_to_table(table, t.harvests, t.harvest_changes.where(part), t.farm_fields, t.crop_types, id_floor=10**6,
-                             full_every=2)
-        assert (table.snapshots.last_commit() is not None) == full
-    assert_same_rows(rows_of(got), want)
-
-
 def test_tables_answer_under_their_schemas(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     found = {r.check_name: r.result for r in sql_catalog.sql_validation_job(spark, d).collect()}

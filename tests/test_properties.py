@@ -114,11 +114,7 @@ def test_generated_feeds_match_row_by_row_replay(spark, stmts):
     t = golden.tables(spark)
     rows = []
     for i, (op, items) in enumerate(stmts):
-        used = set()
         for key, field, crop, qty, unit in items:
-            if key is not None and key in used:
-                continue
-            used.add(key)
             rows.append((i + 1, op, "clerk", datetime(2025, 1, 1), key, field, crop, date(2024, 5, 1), qty, unit,
                          None, "80", golden.T0))
     rows += rows[:2]

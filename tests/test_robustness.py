@@ -44,7 +44,7 @@ def test_grade_with_line_feed_is_no_number(spark):
 def test_replay_equals_snapshot_in_any_log_order(spark, odd, ascending):
     t = Tables(spark, odd)
     feed = apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
-    log = feed.audit(log_deletes=True, with_order=True)
+    log = feed.audit(log_deletes=True)
     log = log.orderBy(F.col("new_value").asc() if ascending else F.col("new_value").desc())
     assert_same_rows(rows_of(replay_audit(t.harvests, log)), rows_of(feed.snapshot()))
     if ascending:

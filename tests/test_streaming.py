@@ -47,7 +47,8 @@ def test_audit_stream_equals_batch(spark, t, tmp_path):
     _run(groups, src, lambda: audit_stream.start_audit_stream(
         spark, src, t.harvests, t.farm_fields, t.crop_types, paths, id_floor=floor, max_files_per_trigger=1))
     fed = apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types)
-    assert_same_rows(rows_of(audit_stream.read_audit_log(spark, paths, fed.audit())), rows_of(fed.audit()))
+    assert_same_rows(rows_of(audit_stream.read_audit_log(spark, paths)), rows_of(fed.audit()))
+    assert_same_rows(rows_of(audit_stream.read_quarantine(spark, paths)), rows_of(fed.quarantine()))
     snap = audit_stream.read_latest_snapshot(spark, paths, t.harvests)
     assert_same_rows(rows_of(snap), rows_of(fed.snapshot()))
 
@@ -60,9 +61,8 @@ def test_harvest_intake_equals_load(spark, t, tmp_path):
     _run(groups, src, lambda: intake.start_harvest_intake(spark, src, t.farm_fields, t.crop_types, root,
                                                           max_files_per_trigger=1))
     want = harvest_load(t.harvests, t.farm_fields, t.crop_types).accepted
-    assert_same_rows(rows_of(intake.read_intake(spark, root, want)), rows_of(want))
-    q = intake.read_intake(spark, root, harvest_load(t.harvests, t.farm_fields, t.crop_types).rejected,
-                           "quarantine").select("harvest_id", "reasons")
+    assert_same_rows(rows_of(intake.read_intake(spark, root)), rows_of(want))
+    q = intake.read_rejected(spark, root).select("harvest_id", "reasons")
     assert_same_rows(rows_of(q), rows_of(harvest_quarantine(t.harvests, t.farm_fields, t.crop_types)))
 
 
