@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a side may hold to be broadcast on the strength of a counted bound.
-DEFAULT_BROADCAST_ROWS = 100_000
-
+from coop_analytics.session import new_output_path
+from coop_analytics.sources.sinks import write_table
 
 def distinct_harvests(harvests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each harvest_id once.
@@ -25,17 +24,13 @@ def distinct_harvests(harvests: DataFrame, columns: Sequence[str] | None = None)
     return harvests.select(*cols).distinct()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting that it holds at most ``max_rows`` rows.
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, for small results of large inputs that are joined to a large table.
 
-    Meant for dimension and rule tables (crops, unit factors, grade bands,
-    rotation rules). The count reads at most ``max_rows + 1`` rows. A larger
-    table is returned unhinted, so the planner and adaptive execution choose a
-    shuffle join from its real size.
+    The planner knows the size of written files: it broadcasts them below its
+    threshold and shuffles them above it. It overrates the size of a result that is still to be computed.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return write_table(df, new_output_path(df.sparkSession, "small_tables"))
 
 
 def top_one(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:

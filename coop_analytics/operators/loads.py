@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coop_analytics.functions.units import yield_bushels
-from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
+from coop_analytics.operators.common import distinct_harvests, sized
 from coop_analytics.operators.scans import number_in_order
 from coop_analytics.schema import (
     COMMODITY_PRICES,
@@ -84,18 +84,16 @@ def flag_known(df: DataFrame, column: str, parent: DataFrame, parent_column: str
                dimension: bool = False) -> DataFrame:
     """Add boolean ``flag``: True when ``column`` is NULL or matches a parent key.
 
-    Rows are matched against the (normally small) set of unknown values, which
-    is broadcast after a size check. For a ``dimension`` parent
-    (a bounded table such as crops) the parent keys are broadcast directly,
-    after a size check.
+    Rows are matched against the (normally small) set of unknown values, so that
+    ``df`` stays where it is. For a ``dimension`` parent (a small table such as
+    crops) they are matched against the parent keys directly.
     """
     if dimension:
-        keys = bounded_broadcast(parent.select(F.col(parent_column).alias(column)).distinct()
-                                 .withColumn("_known", F.lit(True)))
+        keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn("_known", F.lit(True))
         return df.join(keys, column, "left").withColumn(
             flag, F.col(column).isNull() | F.col("_known").isNotNull()).drop("_known")
     unknown = unknown_keys(df, column, parent, parent_column).withColumn("_unknown", F.lit(True))
-    return df.join(bounded_broadcast(unknown), column, "left").withColumn(
+    return df.join(sized(unknown), column, "left").withColumn(
         flag, F.col("_unknown").isNull()).drop("_unknown")
 
 

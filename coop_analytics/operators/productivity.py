@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, LongType
 
 from coop_analytics.functions.decimals import checked_cast, trunc_div
 from coop_analytics.functions.units import yield_bushels
-from coop_analytics.operators.common import bounded_broadcast, concat_name, distinct_harvests
+from coop_analytics.operators.common import concat_name, distinct_harvests
 
 FIELD_PRODUCTIVITY_COLUMNS = [
     "field_id",
@@ -48,7 +48,7 @@ def field_report(fields: DataFrame, members: DataFrame, crops: DataFrame, by_fie
     """Assemble the report from per-field harvest aggregates (see ``harvests_by_field``)."""
     m = members.select(
         "member_id", "member_number", concat_name(F.col("first_name"), F.col("last_name")).alias("member_name"))
-    c = bounded_broadcast(crops.select(F.col("crop_type_id").alias("current_crop_id"),
+    c = (crops.select(F.col("crop_type_id").alias("current_crop_id"),
                                        F.col("name").alias("current_crop")))
     f = fields.select("field_id", "member_id", "field_name", "acreage", "current_crop_id")
     joined = (

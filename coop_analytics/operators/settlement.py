@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, LongType
 from coop_analytics.functions.decimals import checked_cast, dlit, exact_product
 from coop_analytics.functions.grades import grade_hundredths, grade_value, rounded_mean
 from coop_analytics.functions.units import yield_bushels
-from coop_analytics.operators.common import bounded_broadcast, distinct_harvests, year_of
+from coop_analytics.operators.common import distinct_harvests, year_of
 from coop_analytics.operators.prices import crop_year_end_prices, year_end_prices
 
 MULTIPLIER_TYPE = DecimalType(5, 3)
@@ -27,7 +27,12 @@ def _harvest_measures(harvests: DataFrame) -> DataFrame:
         harvests,
         ["harvest_id", "field_id", "crop_type_id", "harvest_date", "quantity", "unit_type", "grade_code"],
     )
-    return h.select(
+    return _measured(h)
+
+
+def _measured(harvests: DataFrame, *more: str) -> DataFrame:
+    return harvests.select(
+        *more,
         "field_id",
         "crop_type_id",
         year_of("harvest_date").alias("settlement_year"),
@@ -68,6 +73,41 @@ def member_crop_year(harvests: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
+MEMBER_CROP_YEAR = ["member_id", "settlement_year", "crop_type_id"]
+
+
+def owned_crop_year(harvests: DataFrame, fields: DataFrame) -> DataFrame:
+    """``member_crop_year`` for lookups: harvests meet their owners before anything is summed, so a
+    condition on the member leaves only that member's harvests to read and sum."""
+    owned = harvests.join(fields.select("field_id", "member_id"), "field_id").select(
+        "harvest_id", "member_id", "field_id", "crop_type_id", "harvest_date", "quantity", "unit_type", "grade_code").distinct()
+    return _summed(_measured(owned, "member_id").withColumn("sign", F.lit(1)))
+
+
+def crop_year_changes(images: DataFrame, fields: DataFrame) -> DataFrame:
+    """What changed harvests add to the sums of ``member_crop_year``.
+
+    ``images`` holds harvest rows with a ``sign``: 1 for a row that now counts, -1 for one that no longer does.
+    """
+    return _summed(_measured(images, "sign").join(fields.select("field_id", "member_id"), "field_id"))
+
+
+def _summed(measured: DataFrame) -> DataFrame:
+    sign = F.col("sign")
+    return measured.groupBy(*MEMBER_CROP_YEAR).agg(
+        F.sum(F.col("yield") * sign).cast("decimal(22,2)").alias("total_yield"),
+        F.sum(sign).cast("long").alias("harvest_count"),
+        F.sum(F.col("grade_h") * sign).cast("long").alias("grade_sum"),
+        F.sum(F.when(F.col("grade_h").isNotNull(), sign)).cast("long").alias("grade_count"))
+
+
+def added_up(parts: DataFrame) -> DataFrame:
+    """``member_crop_year`` from its parts: the sums of a starting table and later changes."""
+    sums = [F.sum(F.coalesce(c, F.lit(0))).cast(t).alias(c) for c, t in (
+        ("total_yield", "decimal(22,2)"), ("harvest_count", "long"), ("grade_sum", "long"), ("grade_count", "long"))]
+    return parts.groupBy(*MEMBER_CROP_YEAR).agg(*sums).where(F.col("harvest_count") > 0)
+
+
 def member_crop_yield(harvests: DataFrame, fields: DataFrame) -> DataFrame:
     """Bushels, harvest count and rounded mean grade per member, year and crop."""
     mcy = member_crop_year(harvests, fields).where(F.col("settlement_year").isNotNull())
@@ -128,7 +168,8 @@ def quality_multiplier(harvests: DataFrame, fields: DataFrame) -> DataFrame:
     return g.withColumn("quality_multiplier", multiplier_for(F.col("average_grade")))
 
 
-def _dominant(mcy: DataFrame) -> DataFrame:
+def dominant_crops(mcy: DataFrame) -> DataFrame:
+    """``dominant_crop`` from the sums of ``member_crop_year``."""
     return _with_dominant(mcy).where(F.col("crop_type_id") == F.col("dominant_crop")).select(
         "member_id",
         F.col("dominant_crop").alias("crop_type_id"),
@@ -157,7 +198,7 @@ def _with_dominant(mcy: DataFrame) -> DataFrame:
 
 def dominant_crop(harvests: DataFrame, fields: DataFrame) -> DataFrame:
     """Each member's highest-yield crop over all years; ties to the lowest crop id."""
-    return _dominant(member_crop_year(harvests, fields))
+    return dominant_crops(member_crop_year(harvests, fields))
 
 
 PAYMENT_COLUMNS = [
@@ -188,7 +229,12 @@ def member_payments(harvests: DataFrame, fields: DataFrame, prices: DataFrame,
     """
     if member_id is not None:
         fields = fields.where(F.col("member_id") == F.lit(member_id))
-    tagged = _with_dominant(member_crop_year(harvests, fields))
+    return payments_from(member_crop_year(harvests, fields), prices, year)
+
+
+def payments_from(crop_years: DataFrame, prices: DataFrame, year: int | None = None) -> DataFrame:
+    """``member_payments`` from the sums of ``member_crop_year``."""
+    tagged = _with_dominant(crop_years)
     years = (
         tagged.where(F.col("settlement_year").isNotNull())
         .groupBy("member_id", "settlement_year")
@@ -304,7 +350,7 @@ def band_multiplier(scored: DataFrame, bands: DataFrame) -> DataFrame:
     joined on the crop key plus a range condition.
     """
     own_crops = bands.where(F.col("crop_type_id").isNotNull()).select("crop_type_id").distinct()
-    own = bounded_broadcast(own_crops.withColumn("_own", F.lit(True)))
+    own = own_crops.withColumn("_own", F.lit(True))
     keyed = scored.join(own, "crop_type_id", "left").withColumn(
         "_matrix", F.when(F.col("_own"), F.col("crop_type_id")))
     b = bands.select(
@@ -314,7 +360,7 @@ def band_multiplier(scored: DataFrame, bands: DataFrame) -> DataFrame:
         & (F.col("average_grade") >= F.col("min_grade"))
         & (F.col("average_grade") < F.col("max_grade"))
     )
-    joined = keyed.join(bounded_broadcast(b), cond, "left")
+    joined = keyed.join(b, cond, "left")
     return joined.withColumn(
         "quality_multiplier",
         F.coalesce(F.col("_b_mult"), dlit("1.000")).cast(MULTIPLIER_TYPE),

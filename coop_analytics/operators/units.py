@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coop_analytics.functions.decimals import checked_cast, round_div
 from coop_analytics.functions.units import normalized_unit, standard_factor
-from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
+from coop_analytics.operators.common import distinct_harvests
 
 CONVERT_COLUMNS = ["harvest_id", "crop_type_id", "quantity", "unit_type", "bushels", "target_unit", "converted"]
 
@@ -19,7 +19,7 @@ def convert_units(harvests: DataFrame, factors: DataFrame, to_unit: str = "tonne
     otherwise from the standard bushel factors. bushels is rounded to 2 places,
     converted = bushels / target factor rounded to 4, both half away from zero.
     """
-    f = bounded_broadcast(
+    f = (
         factors.select("crop_type_id", normalized_unit(F.col("unit")).alias("unit_key"), "bushels_per_unit")
         .dropDuplicates(["crop_type_id", "unit_key"]))
     h = distinct_harvests(harvests, ["harvest_id", "crop_type_id", "quantity", "unit_type"])

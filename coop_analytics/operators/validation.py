@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from coop_analytics.functions.units import unrounded_yield, yield_bushels
-from coop_analytics.operators.common import bounded_broadcast, distinct_harvests
+from coop_analytics.operators.common import distinct_harvests, sized
 from coop_analytics.operators.loads import unknown_keys
 from coop_analytics.schema import DOMAIN_TABLES, HARVESTS, TableSpec
 
@@ -84,7 +84,7 @@ def _fk_violations(tables: dict[str, DataFrame], spec: TableSpec) -> list[DataFr
     for fk in spec.foreign_keys:
         child = tables[spec.name].where(F.col(fk.column).isNotNull())
         missing = unknown_keys(child, fk.column, tables[fk.ref_table], fk.ref_column)
-        bad = child.join(bounded_broadcast(missing), fk.column, "left_semi")
+        bad = child.join(sized(missing), fk.column, "left_semi")
         out.append(bad.select(
             F.lit(fk.name).alias("constraint_name"),
             F.col(spec.key).cast(LongType()).alias("row_id"),

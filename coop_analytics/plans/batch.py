@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from coop_analytics.operators import (
     inventory,
+    load_profiles,
     loads,
     migration,
     prices,
     productivity,
     rotation,
+    rotation_plan,
     settlement,
     units,
     validation,
@@ -29,6 +31,7 @@ from coop_analytics.operators.common import distinct_harvests
 from coop_analytics.schema import DOMAIN_TABLES, HARVESTS
 from coop_analytics.session import new_output_path
 from coop_analytics.sources.sinks import write_table, year_partition
+from coop_analytics.plans import report_store
 from coop_analytics.plans.change_log import apply_new_statements
 from coop_analytics.sources.tables import Tables
 
@@ -119,6 +122,13 @@ def rotation_by_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation.rotation_by_rules(t.farm_fields, t.crop_types, t.commodity_prices, t.rotation_rules)
 
 
+def rotation_plan_job(spark: SparkSession, data_dir: str, seasons: int = rotation_plan.SEASONS) -> DataFrame:
+    """Every field's best crops for the coming seasons, written keyed by field and season."""
+    t = Tables(spark, data_dir)
+    plans = rotation_plan.rotation_plan(t.farm_fields, t.crop_types, t.commodity_prices, t.rotation_rules, seasons)
+    return write_table(plans, new_output_path(spark, "rotation_plan"), cluster_by=["field_id", "season"])
+
+
 def reorder_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reorder_report(Tables(spark, data_dir).fertilizer_stock)
 
@@ -323,15 +333,16 @@ def crop_seed_load_job(spark: SparkSession, data_dir: str, load_time: datetime =
     return write_table(res.accepted, new_output_path(spark, "crop_types"))
 
 
-def member_seed_load_job(spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME,
-                         member_table: str | None = None) -> DataFrame:
-    """Number and write new members; ``member_table`` names a folder of members that they are appended to as well."""
+def member_seed_load_job(spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Number new members and write a member table of the existing and the new ones; returns the new ones.
+
+    Seeding the written table again finds every number taken and adds nothing.
+    """
     t = Tables(spark, data_dir)
     res = loads.member_seed_load(t.member_seed, t.member_accounts, load_time)
     _write_quarantine(spark, "member_seed", res.rejected)
     inserted = write_table(res.accepted, new_output_path(spark, "inserted_members"))
-    if member_table:
-        inserted.write.mode("append").parquet(member_table)
+    write_table(t.member_accounts.unionByName(inserted), new_output_path(spark, "member_accounts"))
     return inserted
 
 
@@ -346,6 +357,23 @@ def harvest_clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame
                        partition_by=[year_partition("harvest_date")], cluster_by=["field_id", "harvest_date"])
 
 
+def harvest_report_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store harvests and fields for reporting; returns the stored harvests, each with its field."""
+    t = Tables(spark, data_dir)
+    return report_store.report(spark, report_store.store(t.harvests, t.farm_fields))
+
+
+def harvest_load_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the harvests of each year of creation, store the profiles and merge the overall one from them."""
+    harvests = Tables(spark, data_dir).harvests
+    path = new_output_path(spark, "harvest_load_profiles")
+    load = F.year("created_date")
+    # A folder for each load: profiling a further one leaves the others alone.
+    load_profiles.profile_loads(harvests, load).withColumn("of", F.col("load")).write.partitionBy("of").parquet(path)
+    stored = spark.read.parquet(path).drop("of")
+    return load_profiles.readable(stored.unionByName(load_profiles.merged(stored)))
+
+
 # ---- migration -------------------------------------------------------------------
 
 def migrate_harvests_job(spark: SparkSession, data_dir: str) -> DataFrame:

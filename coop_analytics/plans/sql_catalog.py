@@ -11,7 +11,11 @@ After ``register(spark, data_dir)`` a SQL user can write, for example::
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from coop_analytics.functions.units import STANDARD_FACTORS
 from coop_analytics.operators import prices, rotation, settlement
@@ -96,6 +100,13 @@ WITH sizes AS (
 SELECT check_name, result FROM sizes UNION ALL SELECT check_name, result FROM orphans
 """
 
+YIELD_AND_VIEW_SQL = """
+SELECT h.*, crop_management.calculate_yield_bushels(h.quantity, h.unit_type) AS expected,
+       coalesce(h.yield_bushels = crop_management.calculate_yield_bushels(h.quantity, h.unit_type), false) AS equal
+FROM crop_management.harvests h;
+SELECT * FROM crop_management.vw_field_productivity ORDER BY field_id LIMIT 10
+"""
+
 ROTATION_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION optimal_rotation_for(target_field BIGINT)
 RETURNS TABLE (field_id BIGINT, crop_type_id BIGINT, name STRING, rotation_score INT,
@@ -134,35 +145,66 @@ def register(spark: SparkSession, data_dir: str) -> None:
         calculate_yield_bushels="calculate_yield_bushels", **TARGET_NAMES))
     rotation.optimal_rotation(t.farm_fields, t.crop_types, t.commodity_prices).createOrReplaceTempView(
         "coop_optimal_rotation")
-    settlement.member_payments(t.harvests, t.farm_fields, t.commodity_prices).createOrReplaceTempView(
-        "coop_member_payments")
-    settlement.dominant_crop(t.harvests, t.farm_fields).createOrReplaceTempView("coop_dominant_crops")
+    # Asked for one member at a time, so the member's harvests are found before they are summed.
+    crop_years = settlement.owned_crop_year(t.harvests, t.farm_fields)
+    settlement.payments_from(crop_years, t.commodity_prices).createOrReplaceTempView("coop_member_payments")
+    settlement.dominant_crops(crop_years).createOrReplaceTempView("coop_dominant_crops")
     prices.year_end_prices(t.commodity_prices).createOrReplaceTempView("coop_year_end_prices")
     settlement.bad_grades(t.harvests, t.farm_fields).createOrReplaceTempView("coop_bad_grades")
     spark.sql(ROTATION_FUNCTION_SQL)
     spark.sql(PAYMENT_FUNCTION_SQL)
 
 
+def _declared_columns() -> Iterator[str]:
+    for stored, target in QUALIFIED_NAMES.items():
+        schema, table = target.split(".")
+        lengths = dict(ALL_TABLES[stored].lengths)
+        for i, c in enumerate(ALL_TABLES[stored].columns, 1):
+            digits = (c.dtype.precision, c.dtype.scale) if isinstance(c.dtype, DecimalType) else ("null", "null")
+            yield (f"('{schema}', '{table}', {i}, '{c.name}', '{c.dtype.typeName()}', {lengths.get(c.name, 'null')}, "
+                   f"{digits[0]}, {digits[1]})")
+
+
 def register_schemas(spark: SparkSession, data_dir: str) -> None:
     """Make the tables, the yield function and the productivity view known under their schema-qualified names.
 
     They go to the session's catalog, so a lasting metastore keeps them. Views
     read the Parquet tables in place, under their declared types.
     """
-    for schema in ("crop_management", "members"):
+    for schema in ("crop_management", "members", "information_schema"):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{new_output_path(spark, schema)}'")
     for stored, target in QUALIFIED_NAMES.items():
         columns = ", ".join(f"CAST({c.name} AS {c.dtype.simpleString()}) AS {c.name}" for c in ALL_TABLES[stored].columns)
         spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT {columns} FROM parquet.`{table_path(data_dir, stored)}`")
+    spark.sql("CREATE OR REPLACE VIEW information_schema.columns AS SELECT * FROM VALUES " + ", ".join(
+        _declared_columns()) + " AS c(table_schema, table_name, ordinal_position, column_name, data_type, "
+        "character_maximum_length, numeric_precision, numeric_scale)")
     function = "crop_management.calculate_yield_bushels"
     spark.sql(yield_function_sql(f"CREATE OR REPLACE FUNCTION {function}"))
     spark.sql("CREATE OR REPLACE VIEW crop_management.vw_field_productivity AS " + FIELD_PRODUCTIVITY_SQL.format(
         calculate_yield_bushels=function, **QUALIFIED_NAMES))
 
 
-def sql_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and orphans of the migrated tables, asked in SQL under their schema-qualified names."""
+def run_queries(spark: SparkSession, text: str) -> list[DataFrame]:
+    """The result of each query of an SQL script, such as a migration's own validation queries, in order."""
+    # Semicolons inside quotes and comments end no query.
+    queries = re.findall(r"(?:'[^']*'|--[^\n]*|[^;'])+", text)
+    return [spark.sql(q) for q in queries if re.sub(r"--[^\n]*", "", q).strip()]
+
+
+def sql_validation_job(spark: SparkSession, data_dir: str, queries_file: str | None = None) -> DataFrame:
+    """Row counts and orphans of the migrated tables, asked in SQL under their schema-qualified names.
+
+    Also writes the stored yields beside computed ones and a sample of the
+    productivity view, and the results of each query in the script
+    ``queries_file``, which runs as it stands.
+    """
     register_schemas(spark, data_dir)
+    more = YIELD_AND_VIEW_SQL
+    if queries_file:
+        more += ";" + spark.read.text(queries_file, wholetext=True).first()[0]
+    for i, result in enumerate(run_queries(spark, more)):
+        result.write.parquet(new_output_path(spark, f"sql_validation_{i + 1}"))
     return spark.sql(VALIDATION_SQL)
 
 

@@ -13,8 +13,9 @@ from coop_analytics.operators.inventory import reorder_report
 from coop_analytics.operators.loads import harvest_load, harvest_quarantine
 from coop_analytics.operators.prices import latest_prices
 from coop_analytics.operators.productivity import field_productivity
+from coop_analytics.operators.settlement import member_payments
 from coop_analytics.sources.tables import Tables
-from coop_analytics.streaming import audit_stream, intake
+from coop_analytics.streaming import audit_stream, intake, payment_stream
 from tests.conftest import assert_same_rows, rows_of
 
 
@@ -53,6 +54,30 @@ def test_audit_stream_equals_batch(spark, t, tmp_path):
     assert_same_rows(rows_of(snap), rows_of(fed.snapshot()))
 
 
+def test_payment_stream_equals_settlement(spark, t, tmp_path):
+    src = str(tmp_path / "in")
+    paths = payment_stream.PaymentStreamPaths(str(tmp_path / "out"))
+    floor = key_floor(t.harvests, t.harvest_changes)
+    parts = _slices(t.harvest_changes, "statement_id", 2)
+
+    def start():
+        return payment_stream.start_payment_stream(
+            spark, src, t.harvests, t.farm_fields, t.crop_types, t.commodity_prices, paths, floor, max_files_per_trigger=1)
+
+    after = apply_feed(t.harvests, t.harvest_changes, t.farm_fields, t.crop_types).snapshot()
+    member = after.join(t.farm_fields, "field_id").groupBy("member_id").count().orderBy("count", "member_id").first()[0]
+    own = after.join(t.farm_fields.where(F.col("member_id") == member), "field_id", "left_semi")
+    last = t.harvest_changes.agg(F.max("statement_id")).first()[0]
+    gone = own.select(F.lit(last + 1).alias("statement_id"), F.lit("DELETE").alias("op"), F.lit("clerk").alias("changed_by"),
+                      F.lit("2026-01-01").cast("timestamp_ntz").alias("changed_at"), "harvest_id")
+    gone = t.harvest_changes.limit(0).unionByName(gone, allowMissingColumns=True)
+    _run([parts[:1], parts[1:] + parts[:1], [gone]], src, start)
+    feed = t.harvest_changes.unionByName(gone)
+    want = member_payments(apply_feed(t.harvests, feed, t.farm_fields, t.crop_types).snapshot(), t.farm_fields, t.commodity_prices)
+    assert want.where(F.col("member_id") == member).isEmpty()
+    assert_same_rows(rows_of(payment_stream.read_payments(spark, paths)), rows_of(want))
+
+
 def test_harvest_intake_equals_load(spark, t, tmp_path):
     src, root = str(tmp_path / "in"), str(tmp_path / "out")
     parts = _slices(t.harvests, "harvest_id", 4)
