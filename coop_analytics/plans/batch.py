@@ -18,6 +18,7 @@ from coop_analytics.operators import (
     load_profiles,
     loads,
     migration,
+    overlaps,
     prices,
     productivity,
     rotation,
@@ -388,6 +389,11 @@ def migrate_boundaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.migrate_boundaries(Tables(spark, data_dir).farm_fields)
 
 
+def overlapping_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of fields that claim the same land, to be settled before boundaries are migrated."""
+    return overlaps.overlapping_fields(Tables(spark, data_dir).farm_fields)
+
+
 def reconcile_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return migration.reconcile_counts({"harvests": t.legacy_harvests}, _domain(t))
