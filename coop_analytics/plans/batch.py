@@ -9,17 +9,21 @@ Output tables go to fresh folders under ``session.output_root`` (the session's
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coop_analytics.operators import (
+    hash_tree,
     inventory,
     load_profiles,
     loads,
+    market,
     migration,
     overlaps,
     prices,
+    production,
     productivity,
     rotation,
     rotation_plan,
@@ -224,6 +228,29 @@ def member_settlement_report_job(spark: SparkSession, data_dir: str) -> DataFram
     return _write_settlement(spark, "member_settlement_report", report)
 
 
+def prorated_payments_job(spark: SparkSession, data_dir: str, available: Decimal = market.AVAILABLE) -> DataFrame:
+    """Split a fixed sum among each year's members in proportion to their payments; written by year and member."""
+    t = Tables(spark, data_dir)
+    pay = settlement.member_payments(t.harvests, t.farm_fields, t.commodity_prices)
+    return _write_settlement(spark, "prorated_payments", market.prorated_payments(pay, available))
+
+
+def harvest_market_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return market.harvest_market_value(t.harvests, t.commodity_prices)
+
+
+def production_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly production with totals; the report table is written."""
+    t = Tables(spark, data_dir)
+    return write_table(production.production_report(t.harvests, t.farm_fields), new_output_path(spark, "production_report"))
+
+
+def crop_sequence_yields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.crop_sequence_yields(t.harvests, t.farm_fields)
+
+
 # ---- checks ----------------------------------------------------------------------
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,6 +416,13 @@ def migrate_boundaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.migrate_boundaries(Tables(spark, data_dir).farm_fields)
 
 
+def reconcile_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``reconcile_rows_job``, joining only key ranges whose checksums differ."""
+    t = Tables(spark, data_dir)
+    src = migration.rename_legacy_harvests(t.legacy_harvests, recompute_yield=False)
+    return hash_tree.reconcile_by_ranges(src, distinct_harvests(t.harvests), "harvest_id", HARVEST_COMPARE)
+
+
 def overlapping_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of fields that claim the same land, to be settled before boundaries are migrated."""
     return overlaps.overlapping_fields(Tables(spark, data_dir).farm_fields)
