@@ -67,7 +67,7 @@ class LineRuns:
         return reduce(DataFrame.unionAll, [*self.settled, *found])
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = 4, text: str = "text",
+def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = 8, text: str = "text",
                       leave_first: str | None = None) -> DataFrame:
     """Every row of ``docs`` with ``text`` rid of lines that at least ``min_docs`` rows have.
 
@@ -80,7 +80,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int =
     """
     row = F.struct(*([F.col(leave_first).alias("first")] if leave_first else []), F.md5(text).alias("text"))
     keyed = docs.where(F.col(text).isNotNull()).select(row.alias("_row"), F.transform(lines(F.col(text)), line_hash).alias("_hashes"))
-    keyed = stored(keyed.withColumn("_batch", F.pmod(F.xxhash64("_row.text"), F.lit(batches))), "line-hashes")
+    keyed = stored(keyed.withColumn("_batch", F.pmod(F.xxhash64("_row.text"), F.lit(batches))), "line-hashes", by="_batch")
     runs = LineRuns(min_docs)
     for i in range(batches):
         batch = keyed.where(F.col("_batch") == i)

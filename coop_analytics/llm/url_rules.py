@@ -47,14 +47,25 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     tag = lambda mark: F.regexp_extract(F.col(html), rf"(?is)<(?:link|meta)\b[^>]*{mark}[^>]*>", 0)
     canonical = F.regexp_extract(tag("canonical"), r"""(?is)href\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(tag("""http-equiv\\s*=\\s*["']?refresh"""), r"""(?is)url\s*=\s*["']?([^"'\s>]+)""", 1)
-    to = F.explode(F.array(canonical, refresh))
-    return pages.where(F.col(html).rlike("(?i)canonical|refresh")).select(F.col(url).alias("a"), to.alias("b")).where("b <> ''")
-
-
-def plain_form(url: Column) -> Column:
-    """The address that a site answers its variants from: https, no fragment, no slash or .html at the end."""
-    bare = F.regexp_replace(F.regexp_replace(url, r"(?s)#.*$", ""), r"^http://", "https://")
-    return F.regexp_replace(bare, r"(?:/|\.html)$", "")
+    links = pages.where(F.col(html).rlike("(?i)canonical|refresh")).select(
+        F.col(url).alias("a"), F.explode(F.array(canonical, refresh)).alias("b")).where("b <> ''")
+    return links.select("a", resolved(F.col("b"), F.col("a")).alias("b")).where("b IS NOT NULL")
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The whole address that ``link`` stands for on the page at ``page``; NULL if the page has no host to start from."""
+    site = F.regexp_extract(page, r"(?s)^([^/?#]*://[^/?#]*)", 1)
+    folder = F.regexp_extract(page, r"(?s)^[^/?#]*://[^/?#]*(/[^?#]*/|/)", 1)
+    path = F.when(link.startswith("/"), link).when(link.rlike("^[?#]"), F.concat(path_of(page), link)).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), link))
+    own = F.regexp_extract(path, r"(?s)^([^?#]*)", 1)
+    # Dots in a path stand for its own folder or the one above.
+    steps = F.aggregate(F.split(own, "/"), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(
+        F.concat(done, F.array(step))))
+    inside = F.concat(site, F.array_join(steps, "/"), F.substr(path, F.char_length(own) + 1))
+    return F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(site == "", F.lit(None)).when(
+        link.startswith("//"), F.concat(F.substring_index(site, "//", 1), link)).otherwise(inside)
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str, str]] = tuple(RULES), url: str = "url") -> DataFrame:
@@ -63,12 +74,10 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str
     ``links`` (a, b) are redirects and canonical links between addresses. An
     address without a rule and without a blocked alias is allowed. NULL and
     malformed addresses have an empty host and path, fit no rule, and have the
-    aliases that ``links`` gives them. Repeated rows get equal verdicts.
+    aliases that ``links`` gives them. Repeated rows get equal verdicts. Columns
+    of ``urls`` named host, path, rule or verdict are replaced.
     """
-    seen = urls.select(F.col(url).alias("_u")).where("_u IS NOT NULL").distinct()
-    known = seen.unionAll(links.select(F.explode(F.array("a", "b")).alias("_u"))).where("_u IS NOT NULL").distinct()
-    edges = links.select("a", "b").unionAll(known.select(F.col("_u").alias("a"), plain_form(F.col("_u")).alias("b")))
-    group = components(edges).withColumn("rule", fitting_rule(host_of(F.col("node")), path_of(F.col("node")), rules))
+    group = components(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")).withColumn("rule", fitting_rule(host_of(F.col("node")), path_of(F.col("node")), rules))
     allowed, blocked = (F.max((F.col("rule.verdict") == v).cast("int")) for v in ("allow", "block"))
     group = group.groupBy("component").agg(allowed.alias("allowed"), blocked.alias("blocked")).join(group, "component").where(
         "blocked = 1 AND coalesce(allowed, 0) = 0").select(F.col("node").alias("_u"), F.lit(True).alias("_alias_blocked"))

@@ -33,10 +33,10 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(record_id: str, url: str | None, payload: bytes, payload_digest: str, refers_to: str | None) -> bytes:
+def record(record_id: str | None, url: str | None, payload: bytes, payload_digest: str, refers_to: str | None) -> bytes:
     """One record as a gzip member. With ``refers_to`` it is a revisit and carries no payload."""
     body = b"" if refers_to is not None else payload
-    lines = ["WARC/1.1", "WARC-Type: " + ("response" if refers_to is None else "revisit"), f"WARC-Record-ID: <{record_id}>",
+    lines = ["WARC/1.1", "WARC-Type: " + ("response" if refers_to is None else "revisit"), f"WARC-Record-ID: <{record_id or ''}>",
              f"WARC-Payload-Digest: sha1:{payload_digest}", f"WARC-Block-Digest: sha1:{digest(body)}",
              f"Content-Length: {len(body)}"]
     if url is not None:
@@ -157,7 +157,8 @@ def _batch(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
 def to_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """WARC records of ``pages``: of equal payloads the largest id responds, the others revisit it.
 
-    A NULL payload is empty. Of repeated ids with the same payload one responds.
+    A NULL payload is empty. Repeated ids with the same payload all respond. A page without
+    an id revisits one that has an id, and responds if there is none.
     """
     body = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), body.alias("payload"), F.sha1(body).alias("sha1"))
@@ -165,7 +166,7 @@ def to_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", htm
     sha = F.unhex("sha1")
     return rows.join(last, "sha1").select(
         F.col("id").cast("string").alias("record_id"), "url", "payload", base32(sha).alias("payload_digest"),
-        F.when(F.col("id") < F.col("last"), F.col("last").cast("string")).alias("refers_to"))
+        F.when(F.coalesce(F.col("id") < F.col("last"), F.lit(True)), F.col("last").cast("string")).alias("refers_to"))
 
 
 def base32(data: Column) -> Column:
@@ -176,12 +177,15 @@ def base32(data: Column) -> Column:
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to archives, read them back, and list their records; a revisit's size is its response's."""
+    """Write all pages to archives, read them back, and list their records; a revisit's size is its response's.
+
+    Damaged stretches would stay in the written index, with their place and length.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    found = read_archives(write_archives(to_records(pages))).where("status = 'valid'").select(
-        F.col("record_id").cast("long").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
+    found = read_archives(write_archives(to_records(pages))).select(
+        "archive", "at", "length", "status", F.col("record_id").cast("long").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
         "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
-    found = stored(found, "warc-index")
+    found = stored(found, "warc-index").where("status = 'valid'")
     sizes = found.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("size"))
     return found.join(sizes, "payload_digest", "left").select(
         "page_id", F.coalesce("size", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

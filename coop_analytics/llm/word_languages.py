@@ -22,6 +22,8 @@ from coop_analytics.llm.text import read_table, words
 
 SIZE = 1 << 16
 SEQUENCE = 40
+#: Letters that are labelled together: longer words, as of scripts without spaces, are read piece by piece.
+PIECE = 40
 UNKNOWN = "und"
 
 
@@ -30,21 +32,35 @@ def letters(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(c for c in word.lower() if c.isalpha())
 
 
+def pieces(text: str | None) -> list[bytes]:
+    """The words of ``text`` in order, long ones in pieces."""
+    found = (text or "").encode().split()
+    if not found or len(max(found, key=len)) <= PIECE:
+        return found
+    return [p for w in found for p in ([w] if len(w) <= PIECE else _cut(w.decode()))]
+
+
+def _cut(word: str) -> list[bytes]:
+    return [word[i:i + PIECE].encode() for i in range(0, len(word), PIECE)]
+
+
 def features(word: str, lexicons: list[frozenset[str]]) -> list[int]:
     """Hashed affixes, 2-grams and 3-grams of ``word``, and the lexicons that have it."""
-    marked = f"^{word[:40]}$".encode()
+    marked = f"^{word}$".encode()
     found = [marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
     found += [b"<" + marked[1:4], b">" + marked[-4:-1], b"=" + marked]
     found += [b"+%d" % i for i, known in enumerate(lexicons) if word in known]
     return [crc32(f) % SIZE for f in found]
 
 
-def forward_backward(score: np.ndarray, step: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(score: np.ndarray, step: np.ndarray, size: np.ndarray,
+                     with_moves: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
     """Probabilities (time, sequence, label) and expected transitions of sequences with ``size`` words.
 
     ``score`` and ``step`` are positive factors of words and of transitions.
+    Without ``with_moves`` the transitions, which take the most memory, are left out.
     """
-    time, n, labels = score.shape
+    time = len(score)
     ahead, back = np.empty_like(score), np.ones_like(score)
     ahead[0] = score[0] / score[0].sum(1, keepdims=True)
     for t in range(1, time):
@@ -55,7 +71,9 @@ def forward_backward(score: np.ndarray, step: np.ndarray, size: np.ndarray) -> t
         back[t] = np.where((t + 1 < size)[:, None], x / x.sum(1, keepdims=True), 1.0)
     each = ahead * back
     each /= each.sum(2, keepdims=True)
-    pairs = ahead[:-1, :, :, None] * step * (back[1:] * score[1:])[:, :, None, :] if n <= 512 else np.zeros((1, 1, labels, labels))
+    if not with_moves:
+        return each, None
+    pairs = ahead[:-1, :, :, None] * step * (back[1:] * score[1:])[:, :, None, :]
     return each, pairs / np.maximum(pairs.sum((2, 3), keepdims=True), 1e-30)
 
 
@@ -152,7 +170,7 @@ class Labeller(dict):
         number = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(rows))))
         grid = np.zeros((SEQUENCE, max(len(start), 1), score.shape[1]), np.float32)
         grid[at % SEQUENCE, number] = score
-        each, _ = forward_backward(*self.field._factors(grid), np.bincount(number, minlength=grid.shape[1]))
+        each, _ = forward_backward(*self.field._factors(grid), np.bincount(number, minlength=grid.shape[1]), False)
         each = each[at % SEQUENCE, number] * ~silent[:, None]
         total = np.stack([np.bincount(owner, each[:, k], len(texts)) for k in range(each.shape[1])], 1)
         spoken = np.bincount(owner, ~silent, len(texts))
@@ -173,7 +191,7 @@ def train(docs: DataFrame, per_language: int = 600, most_words: int = 200, seed:
     for r in sample:
         seen[r.lang].update(filter(None, map(letters, r.w)))
     lexicons = [frozenset(w for w, _ in seen[k].most_common(200)) for k in languages]
-    return WordField(languages, lexicons).fit([(r.lang, r.w) for r in sample])
+    return WordField(languages, lexicons).fit([(r.lang, [p.decode() for p in pieces(" ".join(r.w))]) for r in sample])
 
 
 def identify(docs: DataFrame, field: WordField) -> DataFrame:
@@ -196,7 +214,7 @@ def identify(docs: DataFrame, field: WordField) -> DataFrame:
         for batch in batches:
             for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids.append(i)
-                texts.append((text.as_py() or "").encode().split())
+                texts.append(pieces(text.as_py()))
                 n += len(texts[-1])
                 if n > 200_000:
                     yield flush()

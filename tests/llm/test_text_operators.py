@@ -7,8 +7,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+from urllib.parse import urljoin
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from coop_analytics.llm import (components, language_models, latent_search, line_runs, near_duplicates, packing, quality,
@@ -72,6 +75,21 @@ def test_one_copy_of_a_common_text_stays(spark):
     assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, left, "").collect()} == {0, 1, 13}
 
 
+def test_later_batches_leave_settled_lines_out(spark, monkeypatch):
+    texts = ["common\n" + prose(i, 5) for i in range(60)]
+    counted, push = [], line_runs.LineRuns._push
+
+    def watched(self, level, run):
+        if not level:
+            counted.append((len(self.settled), run.where(F.col("hash") == F.md5(F.lit("common"))).count()))
+        push(self, level, run)
+
+    monkeypatch.setattr(line_runs.LineRuns, "_push", watched)
+    rows = line_runs.drop_common_lines(table(spark, texts)).collect()
+    assert all(r.n_dropped == 1 for r in rows)
+    assert [c for c in counted if c[0]] and all(n == (not settled) for settled, n in counted)
+
+
 def test_line_runs_compact(spark):
     runs = line_runs.LineRuns(min_docs=3, fan_out=2)
     for _ in range(5):
@@ -140,6 +158,14 @@ def test_windows_hold_the_wanted_shares():
     assert (taken == totals).all()
 
 
+def test_archived_pages_without_an_id(spark, tmp_path):
+    pages = [(1, "u", "x"), (None, "v", "x"), (None, None, "y"), (2, "w", "x")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = warc.archive_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, 1, "revisit", 2), (None, 1, "revisit", 2), (None, 1, "response", None), (2, 1, "response", None)], key=str)
+
+
 def test_warc_round_trip_and_salvage(spark):
     pages = spark.createDataFrame([(1, "http://a/", "x"), (2, None, "x"), (3, "http://b/\n", None), (4, "u", ""), (5, "v", "é" * 9000)],
                                   "page_id long, url string, html string")
@@ -171,10 +197,27 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     rows = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), spark.createDataFrame(links, "a string, b string"))
     found = {r.url: (r.rule, r.verdict) for r in rows.collect()}
     assert found == {
-        urls[0]: (None, "block"), urls[1]: (None, "block"), urls[2]: (None, "allow"), urls[3]: (None, "allow"), None: (None, "allow"),
+        urls[0]: (None, "block"), urls[1]: (None, "allow"), urls[2]: (None, "allow"), urls[3]: (None, "allow"), None: (None, "allow"),
         urls[5]: (None, "allow"), urls[6]: ("www.example.com/en/", "allow"), urls[7]: ("example.com/en/", "block")}
 
 
+def test_innocent_pages_with_equal_links_stay_allowed(spark):
+    html = '<link rel="canonical" href="/home">'
+    pages = spark.createDataFrame([("http://a.net/fr/x", html), ("http://innocent.org/x", html), ("http://a.net/fr.html", None), ("http://a.net/fr", None),
+                                   ("http://a.net/home", None), ("http://innocent.org/home", None)], "url string, html string")
+    found = {r.url: r.verdict for r in url_rules.judge_urls(pages.select("url"), url_rules.page_links(pages)).collect()}
+    assert {u for u, v in found.items() if v == "block"} == {"http://a.net/fr/x", "http://a.net/home"}
+
+
+def test_links_resolve_as_browsers_do(spark):
+    page = "http://h.org/a/b/c?q=1#f"
+    rows = [(link, urljoin(page, link)) for link in ("d", "./d", "../d?x=../y", "/d/./e", "//g.org/d", "https://g.org", "?z", "../../d", "d/", "mailto:x")]
+    rows += [("d", None)]
+    table = spark.createDataFrame([(a, b, page if b else "no scheme") for a, b in rows], "link string, want string, page string")
+    for r in table.withColumn("got", url_rules.resolved(table.link, table.page)).collect():
+        assert r.got == r.want, r.link
+
+
 def test_links_stated_in_pages(spark):
     html = ['<link rel="canonical" href="http://c/">', "<META http-equiv=refresh content=\"0; url='http://r/'\">", "<p>canonical</p>", None]
     pages = spark.createDataFrame([(f"http://{i}/", h) for i, h in enumerate(html)], "url string, html string")
@@ -291,6 +334,16 @@ def test_languages_of_switched_text(spark):
     assert all(0 <= r.score <= 1 for r in found.values()) and 0.6 < found[0].score < 0.95
 
 
+def test_the_end_of_a_text_without_spaces_counts(spark):
+    kinds = {"aa": "abcdefg", "bb": "nopqrst"}
+    rows = [(i, prose(i, 90, kinds[k]), k) for i, k in enumerate(["aa", "bb"] * 30)]
+    field = word_languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    start = prose(900, 20, "abcdefg").replace(" ", "")
+    asked = [start, start + prose(901, 90, "nopqrst").replace(" ", "")]
+    assert [r.lang_pred for r in word_languages.identify(table(spark, asked), field).orderBy("doc_id").collect()] == ["aa", "bb"]
+    assert b"".join(word_languages.pieces("é" * 99 + " x")) == ("é" * 99 + "x").encode()
+
+
 def test_forward_backward_against_all_paths():
     random_ = np.random.default_rng(0)
     score, step = random_.random((4, 1, 3)) + 0.1, random_.random((3, 3)) + 0.1
