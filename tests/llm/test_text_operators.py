@@ -234,6 +234,25 @@ def test_reworded_benchmark_passage(spark):
     assert latent_search.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_any_length(spark):
+    lengths = [10, 25, 60, 100, 600, 1500, 5000]
+    items = [(i, prose(400 + i, n)) for i, n in enumerate(lengths)]
+    docs = []
+    for i, text in items:
+        reworded = [w if k % 11 != 5 else "new" for k, w in enumerate(text.split()) if k % 8 != 7]
+        docs += [f"{prose(500 + i, 130)} {x} {prose(600 + i, 90)}" for x in (text, " ".join(reworded), text[:len(text) // 3])]
+    found = latent_search.find_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+
+    # Every passage against every place of every text, word by word.
+    def held(doc, item):
+        a, b = (np.array([hash(w) for w in t.split()]) for t in (doc, item))
+        width = len(b) + len(b) // 4 + 5
+        return any(latent_search.common_length(a[at:at + width], b) >= 0.7 * len(b) for at in range(0, len(a), max(1, len(b) // 8)))
+
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in items if held(doc, item)}
+    assert {(r.doc_id, r.item_id) for r in found} == want == {(3 * i + k, i) for i, _ in items for k in (0, 1)}
+
+
 def test_passage_in_most_documents(spark):
     leaked = prose(70, 40)
     docs = table(spark, [f"{prose(100 + i, 50)} {leaked if i % 3 else ''} {prose(200 + i, 50)}" for i in range(12)])
