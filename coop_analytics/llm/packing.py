@@ -30,7 +30,7 @@ PIECES = ("doc_id long, source string, start long, length long, ids_crc32 long,
 
 
 class WordIds(dict):
-    """Token ids of words as bytes, encoded when first asked for.
+    """Token ids of words as bytes, encoded many at a time.
 
     Texts are cut at ASCII white space, where the tokenizer cuts them anyway. It
     also parts letters from the stops behind them and lower-cases A-Z, so words
@@ -42,19 +42,29 @@ class WordIds(dict):
 
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that all of ``words`` are here; when the table is full, others go."""
+        if len(self) > self.most:
+            kept = {w: self[w] for w in words.intersection(self)}
             self.clear()
-        stem = word.rstrip(b".,")
-        if stem and stem != word and stem.decode().isalpha():
-            found = self[stem] + self[word[len(stem):]]
-        elif word.isalpha() and (low := word.lower()) != word:
-            found = self[low]
-        else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            found = np.array(ids, "<u4").tobytes()
-        self[word] = found
-        return found
+            self.update(kept)
+        parts = {}
+        for word in words.difference(self):
+            stem = word.rstrip(b".,")
+            parts[word] = (stem.lower(), word[len(stem):]) if stem.decode().isalpha() else (word, b"")
+        new = list({p for pair in parts.values() for p in pair}.difference(self))
+        for i in range(0, len(new), 2000):
+            self._encode(new[i:i + 2000])
+        for word, (stem, tail) in parts.items():
+            self[word] = self[stem] + self[tail]
+
+    def _encode(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids, places = np.array(found.ids, "<u4").tobytes(), np.array([a for a, _ in found.offsets], np.int64)
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+        cuts = (4 * np.searchsorted(places, starts)).tolist()
+        self.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
 
 @lru_cache(1)
@@ -70,7 +80,11 @@ def tokenized(tokenizer_file: str, end: int = END) -> Callable[[Iterable[pa.Reco
         ids, last = word_ids(tokenizer_file), np.array([end], "<u4").tobytes()
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            made = [b"".join(map(ids.__getitem__, (t.as_py() or "").encode().split())) + last for t in batch.column(at)]
+            made = []
+            for i in range(0, batch.num_rows, 64):
+                texts = [(t.as_py() or "").encode().split() for t in batch.column(at)[i:i + 64]]
+                ids.learn(set().union(*texts))
+                made += [b"".join(map(ids.__getitem__, words)) + last for words in texts]
             yield batch.set_column(at, "ids", pa.array(made, pa.binary()))
 
     return run
