@@ -164,15 +164,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     """
     counted = docs.where("text IS NOT NULL").select(F.md5("text").alias("_id"), "text")
     sketches = stored(counted.mapInArrow(_sketch, "_id string, class binary, words long, bands array<long>"), "sketches")
-    classes = stored(sketches.groupBy("class").agg(F.min("_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-                                                   F.max("words").alias("words")), "classes")
-    texts = sketches.select("_id", "class").distinct().join(classes, "class")
-    bands = sketches.join(classes.select(F.col("rep").alias("_id")), "_id", "left_semi").dropDuplicates(["_id"]).select(
-        F.col("_id").alias("rep"), F.explode("bands").alias("band"))
-    bands = stored(bands, "bands")
-    least = bands.groupBy("band").agg(F.min("rep").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = components(bands.join(least, "band").select(F.col("rep").alias("a"), F.col("least").alias("b")))
-    candidates = stored(candidates.withColumnRenamed("node", "rep").join(classes, "rep"), "candidates")
+    classes = stored(sketches.groupBy("class").agg(
+        F.min("_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.max("words").alias("words"),
+        F.first("bands").alias("bands")).withColumn("code", F.xxhash64("rep")), "classes")
+    texts = sketches.select("_id", "class").distinct().join(classes.select("class", "rep", "copies"), "class")
+    # Two classes with one code only land in one component, where their texts are compared anyway.
+    bands = classes.select("code", F.explode("bands").alias("band"))
+    least = bands.groupBy("band").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("most > least")
+    candidates = components(bands.join(least, "band").select(F.col("code").alias("a"), F.col("least").alias("b")))
+    candidates = classes.select("code", "rep", "copies", "words").join(candidates.withColumnRenamed("node", "code"), "code")
+    candidates = stored(candidates.drop("code"), "candidates")
     sizes = candidates.groupBy("component").agg(F.sum("words").alias("size"), F.count(F.lit(1)).alias("n"))
     blocks = F.ceil(F.greatest(F.col("size") / BLOCK_WORDS, F.col("n") / 1000)).cast("int")
     candidates = candidates.join(sizes.select("component", blocks.alias("_blocks")), "component")
@@ -181,7 +182,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
         F.least(k, F.col("_block")).alias("low"), F.greatest(k, F.col("_block")).alias("high")))
     dealt = candidates.select("rep", "copies", "component", "_block", F.explode(every).alias("cell"))
     side = F.when(F.col("cell.low") != F.col("cell.high"), F.when(F.col("_block") == F.col("cell.low"), 1).otherwise(2)).otherwise(0)
-    bodies = counted.withColumnRenamed("_id", "rep").join(candidates.select("rep"), "rep", "left_semi").dropDuplicates(["rep"])
+    # Candidates grow with the corpus, so their texts are found by a merge join at every size.
+    bodies = counted.withColumnRenamed("_id", "rep").dropDuplicates(["rep"]).join(
+        candidates.select("rep").hint("merge"), "rep", "left_semi")
     found = dealt.withColumn("_side", side).join(bodies, "rep").groupBy("component", "cell").applyInArrow(
         _compare(similarity, tolerance), "rep string, near string, links long")
     found = stored(found, "near-pairs")
