@@ -45,14 +45,14 @@ class WordIds(dict):
     def learn(self, words: set[bytes]) -> None:
         """Make sure that all of ``words`` are here; when the table is full, others go."""
         if len(self) > self.most:
-            kept = {w: self[w] for w in words.intersection(self)}
+            kept = {w: self[w] for w in words if w in self}
             self.clear()
             self.update(kept)
         parts = {}
-        for word in words.difference(self):
+        for word in [w for w in words if w not in self]:
             stem = word.rstrip(b".,")
             parts[word] = (stem.lower(), word[len(stem):]) if stem.decode().isalpha() else (word, b"")
-        new = list({p for pair in parts.values() for p in pair}.difference(self))
+        new = list({p for pair in parts.values() for p in pair if p not in self})
         for i in range(0, len(new), 2000):
             self._encode(new[i:i + 2000])
         for word, (stem, tail) in parts.items():
