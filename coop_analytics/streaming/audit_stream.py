@@ -1,52 +1,33 @@
 """Streaming replacement of the harvest audit trigger.
 
-The change feed is read as a stream of files. The current row of every harvest is
-kept in Spark's keyed state, which starts from the harvest table; a batch meets only
-the harvests it touches, and never reads the table. Each change row leaves with its
-outcome and the row's images before and after. Every batch's outcomes go to a
-partition of their own, from which the audit log, the quarantine and the current
-table are read.
-
-Statements must arrive complete and in statement_id order. The state remembers
-each harvest's last statement, so a change row that is delivered again counts once.
-Keyless inserts get new ids that no other change can name: they need no state and
-are numbered after their batch.
+The change feed is read as a stream of files. Each batch is applied as the batch job
+applies a whole feed, to the current rows of the harvests it touches: those of the
+starting table, replaced by what earlier batches made of them. The large table is only
+searched for these harvests. Every batch's outcomes go to a partition of their own, from
+which the audit log, the quarantine and the current table are read.
+
+Statements must arrive complete and in statement_id order. Rows of statements that an
+earlier batch had are delivered again and count once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from coop_analytics.operators.changes import (
-    CHANGE_ORDER,
-    OPS,
-    assign_identity,
-    audit_entries,
-    image,
-    is_keyless,
-    replay_audit,
-    row_problem,
-    stored_image,
-    to_json_image,
-)
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
+
+from coop_analytics.operators.changes import apply_feed, audit_entries, replay_audit, to_json_image
 from coop_analytics.schema import HARVEST_CHANGES
 from coop_analytics.streaming.batches import create, read_batches, write_batch
 
 #: Every change row with the reason for refusing it, or with the row's images as in the audit log.
 OUTCOMES = StructType([*HARVEST_CHANGES.schema.fields, StructField("reason", StringType()),
                        StructField("old_value", StringType()), StructField("new_value", StringType())])
-PROGRESS = StructType([StructField("last_statement", LongType()), StructField("last_id", LongType())])
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: Groups that rows without a key are dealt over.
-LANES = 1024
 
 
 @dataclass
@@ -59,72 +40,11 @@ class AuditStreamPaths:
     def outcomes(self) -> str:
         return os.path.join(self.root, "outcomes")
 
-    @property
-    def inserted(self) -> str:
-        """Outcomes of keyless inserts, under their new ids."""
-        return os.path.join(self.root, "inserted")
-
-    @property
-    def progress(self) -> str:
-        """Each batch's last statement and last new id."""
-        return os.path.join(self.root, "progress")
-
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
 
 
-def _value_order(row: Row) -> tuple:
-    values = (row[c] for c in CHANGE_ORDER)
-    return tuple((v is not None, v.encode() if isinstance(v, str) else v if v is not None else 0) for v in values)
-
-
-class HarvestState(StatefulProcessor):
-    """Applies the changes of one harvest in statement order to its current row."""
-
-    def init(self, handle) -> None:
-        self.current = handle.getValueState("current", "image string, statement_id long")
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.current.update((initialState["image"], None))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if key[0] is None:
-            for r in rows:
-                keyless = r["op"] == "INSERT"
-                yield self.outcome(r, r["problem"] if keyless else "key_absent" if r["op"] in OPS else "bad_op", None, r["image"])
-            return
-        row, last = self.current.get() or (None, None)
-        statements: dict[int, dict[tuple, Row]] = {}
-        for r in rows:
-            if last is None or r["statement_id"] > last:
-                statements.setdefault(r["statement_id"], {})[_value_order(r)] = r
-        for last in sorted(statements):
-            chosen = None
-            for _, r in sorted(statements[last].items()):
-                if r["op"] not in OPS:
-                    yield self.outcome(r, "bad_op")
-                elif (r["op"] == "INSERT") == (row is not None):
-                    yield self.outcome(r, "key_absent" if row is None else "key_present")
-                elif r["problem"]:
-                    yield self.outcome(r, r["problem"])
-                else:
-                    chosen = r
-            if chosen:
-                after = None if chosen["op"] == "DELETE" else chosen["image"]
-                yield self.outcome(chosen, None, row, after)
-                row = after
-        if statements:
-            self.current.update((row, last))
-
-    def close(self) -> None:
-        pass
-
-    @staticmethod
-    def outcome(row: Row, reason: str | None, old: str | None = None, new: str | None = None) -> Row:
-        return Row(*OUTCOMES.names)(*(row[c] for c in HARVEST_CHANGES.column_names), reason, old, None if reason else new)
-
-
 def start_audit_stream(spark: SparkSession, changes_dir: str, start_snapshot: DataFrame, fields: DataFrame,
                        crops: DataFrame, paths: AuditStreamPaths, id_floor: int,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -132,74 +52,43 @@ def start_audit_stream(spark: SparkSession, changes_dir: str, start_snapshot: Da
     """Start the stream over the change files in ``changes_dir``.
 
     ``id_floor`` is the id after which keyless inserts are numbered; no harvest and
-    no change may have a greater one. ``start_snapshot`` is read by the first batch only.
+    no change may have a greater one. ``start_snapshot`` is the table before the first batch, also after a restart.
     ``after_batch(entries, batch_id)`` gets each batch's entries of the full audit log; a batch
     that failed is passed on again.
     """
     reader = spark.readStream.schema(HARVEST_CHANGES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(changes_dir)
-    for column, flag, parent, key in (("field_id", "_field_ok", fields, "field_id"), ("crop_type_id", "_crop_ok", crops, "crop_type_id")):
-        known = parent.select(F.col(key).alias(column)).distinct().withColumn(flag, F.lit(True))
-        rows = rows.join(known, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
-    lane = F.when(F.col("harvest_id").isNull(), F.pmod(F.xxhash64(*HARVEST_CHANGES.column_names), F.lit(LANES))).otherwise(0)
-    rows = rows.select(*HARVEST_CHANGES.column_names, row_problem().alias("problem"),
-                       F.when(F.col("op") != "DELETE", to_json_image(image())).alias("image"), lane.cast("long").alias("lane"))
-    current = start_snapshot.select("harvest_id", F.lit(0).cast("long").alias("lane"), to_json_image(stored_image()).alias("image"))
-    outcomes = rows.groupBy("harvest_id", "lane").transformWithState(
-        HarvestState(), OUTCOMES, "Append", "None", current.groupBy("harvest_id", "lane"))
-    for path, schema in ((paths.outcomes, OUTCOMES), (paths.inserted, OUTCOMES), (paths.progress, PROGRESS)):
-        create(spark, path, schema)
-
-    def finish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, paths.outcomes, batch_id)
-        _number_inserts(spark, paths, batch_id, id_floor)
+    create(spark, paths.outcomes, OUTCOMES)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(spark, paths.outcomes, OUTCOMES).where(F.col("batch_id") < batch_id)
+        last_statement, last_id = earlier.agg(F.max("statement_id"), F.max("harvest_id")).first()
+        fresh = batch if last_statement is None else batch.where(F.col("statement_id") > last_statement)
+        touched = fresh.select("harvest_id").distinct()
+        log = audit_entries(earlier.where("reason IS NULL").join(touched, "harvest_id", "left_semi"))
+        current = replay_audit(start_snapshot.join(touched, "harvest_id", "left_semi"), log)
+        fed = apply_feed(current, fresh, fields, crops, floor=max(id_floor, last_id or 0))
+        outcomes = fed.changes.where("applied OR reason IS NOT NULL").withColumns(
+            {"old_value": to_json_image(F.col("old_image")), "new_value": to_json_image(F.col("new_image"))})
+        write_batch(outcomes.select(*OUTCOMES.names), paths.outcomes, batch_id)
         if after_batch:
             after_batch(read_audit_log(spark, paths, log_deletes=True, batch_id=batch_id), batch_id)
 
-    writer = outcomes.writeStream.foreachBatch(finish).option("checkpointLocation", paths.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    # Keyed state needs this store. A query keeps the settings it was started with, so the session gets its own back.
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
-
-
-def _number_inserts(spark: SparkSession, paths: AuditStreamPaths, batch_id: int, id_floor: int) -> None:
-    """Give the batch's keyless inserts the next ids, leaving out statements of earlier batches."""
-    earlier = read_batches(spark, paths.progress, PROGRESS).where(F.col("batch_id") < batch_id)
-    last_statement, last_id = earlier.agg(F.max("last_statement"), F.max("last_id")).first()
-    last_id = id_floor if last_id is None else last_id
-    batch = read_batches(spark, paths.outcomes, OUTCOMES).where(F.col("batch_id") == batch_id).drop("batch_id")
-    new = batch.where(is_keyless())
-    if last_statement is not None:
-        new = new.where(F.col("statement_id") > last_statement)
-    numbered = assign_identity(new, last_id).withColumn("new_value", F.when(F.col("reason").isNull(), to_json_image(image())))
-    write_batch(numbered, paths.inserted, batch_id)
-    last = batch.agg(F.max("statement_id")).first()[0]
-    top = read_batches(spark, paths.inserted, OUTCOMES).where(F.col("batch_id") == batch_id).agg(F.max("harvest_id")).first()[0]
-    write_batch(spark.createDataFrame([(last, last_id if top is None else top)], PROGRESS), paths.progress, batch_id)
-
-
-def _all_outcomes(spark: SparkSession, paths: AuditStreamPaths) -> DataFrame:
-    keyed = read_batches(spark, paths.outcomes, OUTCOMES).where(~is_keyless() | F.col("op").isNull())
-    return keyed.unionByName(read_batches(spark, paths.inserted, OUTCOMES))
+    writer = reader.parquet(changes_dir).writeStream.foreachBatch(apply_batch).option("checkpointLocation", paths.checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_audit_log(spark: SparkSession, paths: AuditStreamPaths, log_deletes: bool = False,
                    batch_id: int | None = None) -> DataFrame:
     """The log's entries so far, or those of one batch. The original trigger never logged deletes."""
-    rows = _all_outcomes(spark, paths).where("reason IS NULL" if log_deletes else "reason IS NULL AND op <> 'DELETE'")
+    rows = read_batches(spark, paths.outcomes, OUTCOMES).where("reason IS NULL" if log_deletes else "reason IS NULL AND op <> 'DELETE'")
     return audit_entries(rows if batch_id is None else rows.where(F.col("batch_id") == batch_id))
 
 
 def read_quarantine(spark: SparkSession, paths: AuditStreamPaths) -> DataFrame:
     """Rejected change rows, each with its reason."""
-    return _all_outcomes(spark, paths).where("reason IS NOT NULL").select(*HARVEST_CHANGES.column_names, "reason")
+    return read_batches(spark, paths.outcomes, OUTCOMES).where("reason IS NOT NULL").select(*HARVEST_CHANGES.column_names, "reason")
 
 
 def read_latest_snapshot(spark: SparkSession, paths: AuditStreamPaths, start: DataFrame) -> DataFrame:
