@@ -16,6 +16,7 @@ from coop_analytics.operators.productivity import field_productivity
 from coop_analytics.operators.settlement import member_payments
 from coop_analytics.sources.tables import Tables
 from coop_analytics.streaming import audit_stream, intake, payment_stream
+from coop_analytics.streaming.batches import read_batches
 from tests.conftest import assert_same_rows, rows_of
 
 
@@ -54,6 +55,17 @@ def test_audit_stream_equals_batch(spark, t, tmp_path):
     assert_same_rows(rows_of(snap), rows_of(fed.snapshot()))
 
 
+def test_audit_stream_keeps_nothing_for_untouched_harvests(spark, t, tmp_path):
+    src, paths = str(tmp_path / "in"), audit_stream.AuditStreamPaths(str(tmp_path / "out"))
+    t.harvest_changes.limit(5).write.parquet(src)
+    query = audit_stream.start_audit_stream(spark, src, t.harvests, t.farm_fields, t.crop_types, paths,
+                                            id_floor=key_floor(t.harvests, t.harvest_changes))
+    query.awaitTermination()
+    kept = sum(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"])
+    assert kept <= 5 < t.harvests.count()
+    assert read_batches(spark, paths.outcomes, audit_stream.OUTCOMES).count() <= 5
+
+
 def test_payment_stream_equals_settlement(spark, t, tmp_path):
     src = str(tmp_path / "in")
     paths = payment_stream.PaymentStreamPaths(str(tmp_path / "out"))
