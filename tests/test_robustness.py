@@ -101,3 +101,10 @@ def test_rotation_moves_no_field_rows(spark, sf001):
             assert "CartesianProduct" not in text and "SortMergeJoin" not in text.split("BroadcastExchange")[0]
     finally:
         spark.conf.set(setting, before)
+
+
+def test_rotation_candidates_use_several_tasks(spark, sf001):
+    t = Tables(spark, sf001)
+    assert t.farm_fields.select(F.spark_partition_id()).distinct().count() == 1
+    found = rotation.rotation_candidates(t.farm_fields, t.crop_types, t.commodity_prices)
+    assert found.groupBy(F.spark_partition_id().alias("task")).count().count() > 4
