@@ -335,6 +335,22 @@ def test_losses_from_exact_counts(spark, monkeypatch):
         assert rows[i].score == pytest.approx(0)
 
 
+def test_scores_do_not_depend_on_blocks_and_ranges(spark, monkeypatch):
+    texts = [prose(i % 25, 20 + 7 * (i % 11)) for i in range(60)] + [None, "", "one", " "]
+    docs = spark.createDataFrame([(i, t, i % 3 == 0) for i, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    whole = sorted(language_models.score_documents(docs).collect())
+    monkeypatch.setattr(language_models, "BLOCK", 900)
+    monkeypatch.setattr(language_models, "RANGE", 500)
+    assert sorted(language_models.score_documents(docs).collect()) == whole
+
+
+def test_models_send_few_bytes_for_a_pair():
+    hashes = np.sort(np.random.default_rng(3).integers(-2 ** 63, 2 ** 63, 1_000_000))
+    steps = language_models.packed(np.diff(hashes.view(np.uint64), prepend=np.uint64(0)))
+    assert (np.cumsum(language_models.unpacked(steps), dtype=np.uint64).view(np.int64) == hashes).all()
+    assert len(steps) < 6 * len(hashes)
+
+
 def test_thinning_keeps_the_share():
     grams = np.arange(200_000)
     for n, ratio in [(1, 0.3), (40, 0.2), (5_000, 0.1)]:
