@@ -11,6 +11,8 @@ tokens do not get lost between partitions either.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
@@ -25,6 +27,9 @@ from coop_analytics.llm.text import read_table
 
 WINDOW = 4096
 END = 2
+SIGNS = string.punctuation.encode()
+#: Matches words of the letters a-z, ß, à-ö and ø-ÿ.
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
 PIECES = ("doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long")
 
@@ -33,8 +38,9 @@ class WordIds(dict):
     """Token ids of words as bytes, encoded many at a time.
 
     Texts are cut at ASCII white space, where the tokenizer cuts them anyway. It
-    also parts letters from the stops behind them and lower-cases A-Z, so words
-    that differ only in that share one encoding.
+    also parts letters from the signs behind them and lower-cases A-Z, so words
+    that differ only in that share one encoding. Small letters of western Europe
+    pass its preparation unchanged, so words of these go to its model directly.
     """
 
     def __init__(self, tokenizer_file: str, most: int = 600_000):
@@ -50,14 +56,29 @@ class WordIds(dict):
             self.update(kept)
         parts = {}
         for word in [w for w in words if w not in self]:
-            stem = word.rstrip(b".,")
+            stem = word.rstrip(SIGNS)
             parts[word] = (stem.lower(), word[len(stem):]) if stem.decode().isalpha() else (word, b"")
-        new = list({p for pair in parts.values() for p in pair if p not in self})
-        for i in range(0, len(new), 2000):
-            self._encode(new[i:i + 2000])
+        new = {p for pair in parts.values() for p in pair if p not in self}
+        plain = list(filter(PLAIN, new))
+        self._encode_plain(plain)
+        others = list(new.difference(plain))
+        for i in range(0, len(others), 100):
+            self._encode(others[i:i + 100])
         for word, (stem, tail) in parts.items():
             self[word] = self[stem] + self[tail]
 
+    def _encode_plain(self, words: list[bytes]) -> None:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        model, ids, cuts = self.tokenizer.model, [], [0]
+        # The model knows bytes as characters of their own; the space between words becomes one that no word has.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(b" ".join(words).decode())
+        for word in spelled[0][0].split("\u0120") if words else []:
+            ids += [t.id for t in model.tokenize(word)]
+            cuts.append(4 * len(ids))
+        found = np.array(ids, "<u4").tobytes()
+        self.update((w, found[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+
     def _encode(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)

@@ -148,6 +148,17 @@ def test_packing_round_trip(spark, odd_texts, tmp_path):
     assert packing.pack_table(table(spark, odd_texts).limit(0)).count() == 0
 
 
+def test_plain_words_go_to_the_model_directly(monkeypatch):
+    ids = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    prepared, encode = [], ids._encode
+    monkeypatch.setattr(ids, "_encode", lambda words: (prepared.extend(words), encode(words)))
+    words = [*prose(3, 300).split(), "Harvest.", "GRAIN,", "it's", "né", "ne\u0301", "x1", "s" * 5000, "a-b", "ſ", "İx", "...", "öl$$$", "straße'", "ÉTÉ", "ÿ÷", "é's", "tea's", "a<|>"]
+    ids.learn({w.encode() for w in words})
+    for word in words:
+        assert np.frombuffer(ids[word.encode()], "<u4").tolist() == ids.tokenizer.encode(word, add_special_tokens=False).ids
+    assert not [w for w in prepared if w.isalpha() or w in ("öl".encode(), "straße".encode())]
+
+
 def test_windows_hold_the_wanted_shares():
     totals, taken = np.array([70_000, 20_000, 10_000]), np.zeros(3)
     for k, window in enumerate(packing.fill_windows(totals, np.array([5.0, 3.0, 2.0]), 0, 1000), 1):
