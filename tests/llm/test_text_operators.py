@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from urllib.parse import urljoin
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from coop_analytics.llm import (components, language_models, latent_search, line_runs, near_duplicates, packing, quality,
                                 shared_passages, url_rules, warc, word_languages)
+from coop_analytics.llm.ngrams import word_codes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -282,6 +284,21 @@ def test_shared_passages(spark):
     assert (found[3, 0].start, found[3, 0].length) == (40, 70)
 
 
+def test_seeds_that_do_not_recur_are_not_written(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.rglob("*.parquet"))
+    docs = table(spark, [prose(600 + i, 3_000) for i in range(20)])
+    assert shared_passages.shared_passages(docs).count() == 0
+    assert sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before if f.is_file()) < 50_000
+
+
+@pytest.mark.parametrize("text", ["", " ", "a", " a\x0bb a\x0c\u00e9  b ", "\x1ca \x85b\u00a0c a", "one two one"])
+def test_word_codes_tell_words_apart(text):
+    words = text.encode().split()
+    codes = word_codes(text).tolist()
+    assert [codes.index(c) for c in codes] == [words.index(w) for w in words]
+
+
 def test_passage_whose_halves_occur_earlier(spark):
     one, two = prose(51, 40), prose(52, 40)
     docs = table(spark, [f"{prose(53, 30)} {one}", f"{two} {prose(54, 30)}", f"{prose(55, 20)} {one} {two}", f"{one} {two} {prose(56, 20)}"])
