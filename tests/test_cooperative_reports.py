@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 from itertools import product
@@ -11,6 +13,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from coop_analytics.operators import production
 from coop_analytics.operators.hash_tree import differing_ranges, reconcile_by_ranges, summarize
 from coop_analytics.operators.market import prorated_payments
 from coop_analytics.operators.migration import reconcile_rows
@@ -105,3 +108,17 @@ def test_resync_counts_add_up(spark, small):
         assert r.inserted_rows + r.updated_rows + r.unchanged_rows == loaded[name]
         assert r.deleted_rows + r.updated_rows + r.unchanged_rows == t[name].distinct().count()
     assert found.keys() == loaded.keys() and found["harvests"].updated_rows > 0
+
+
+def test_more_harvests_make_more_tasks(spark, monkeypatch):
+    fields = spark.createDataFrame([(i, i % 5, Decimal(10 + i), "clay") for i in range(20)],
+                                   "field_id long, member_id long, acreage decimal(10,2), soil_type string")
+    rows = [(i, i % 20, i % 3, date(2020 + i % 4, 5, 1), Decimal(i), "bushels") for i in range(240)]
+    harvests = spark.createDataFrame([*rows, rows[7]], "harvest_id long, field_id long, crop_type_id long, harvest_date date, quantity decimal(12,2), unit_type string")
+    whole = rows_of(production.production_report(harvests, fields))
+    monkeypatch.setattr(production, "HARVESTS_PER_TASK", 10)
+    split = production.production_report(harvests, fields)
+    # 25 tasks, though the session has 8 shuffle partitions.
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert all(re.search(rf"hashpartitioning\({key}#\d+L, 25\)", plan) for key in ("field_id", "member_id"))
+    assert rows_of(split) == whole and len(whole) == 4 * 3 + 4 + 3 + 1
